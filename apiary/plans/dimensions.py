@@ -233,7 +233,7 @@ def merge_organisms(state: DataFrame, changes: DataFrame, as_of, history: str =
         return updated.drop("_closed_now").unionByName(opened)
     if history == "previous":
         delta = updated.filter("_closed_now").drop("_closed_now").unionByName(opened)
-        return replace_by_key(state.select(*domain.ORGANISM_COLUMNS), delta, "Name")
+        return replace_by_key(state.select(*domain.ORGANISM_COLUMNS), delta, "Name").select(*domain.ORGANISM_COLUMNS)
     raise ValueError(f"history must be 'full' or 'previous', not {history!r}")
 
 
