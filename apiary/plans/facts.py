@@ -53,6 +53,16 @@ def sample_measures(samples_long_df: DataFrame) -> DataFrame:
     )
 
 
+#: Largest county-to-key lookup broadcast to every task; beyond it the join shuffles.
+MAX_BROADCAST_LOOKUP_ROWS = 2_000_000
+
+
+def _broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_LOOKUP_ROWS) -> DataFrame:
+    """Marks a lookup for broadcast after checking its size; large lookups are left to
+    the planner (sort-merge join).  The check reads at most ``max_rows + 1`` rows."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def fact_observations(
     occurrences: DataFrame, samples_long_df: DataFrame, dim_location: DataFrame, organisms: DataFrame
 ) -> DataFrame:
@@ -66,25 +76,47 @@ def fact_observations(
     The date key is computed from the date itself: the date dimension is built from
     these very rows, so it holds a row for a date exactly when the date is not NULL,
     and the lookup needs no join.  Each side is reduced to distinct contributions
-    before its joins, so repeated sightings are not carried through the shuffles.
+    before its joins.
+
+    The county lookup multiplies each sample row by the number of keys sharing its
+    county name (tens, for common names).  Two resulting rows can only be equal if
+    they agree in OrganismKey, DateKey and Occurrence, which the county join does not
+    change; so the sample rows are shuffled on those columns before the join (a
+    fraction of the rows after it) and deduplicated within their partitions.  Only
+    sample rows whose organism key is NULL or also used by sightings can equal a
+    sighting row; those few are deduplicated together with the sightings.
     """
     by_scientific_name, by_point = _sighting_lookups(organisms, dim_location)
     seen = (
         sighting_measures(occurrences)
         .distinct()
+        .withColumn("DateKey", date_key("FullDate"))
         .join(by_scientific_name, "scientificName", "left")
         .join(by_point, ["Latitude", "Longitude"], "left")
-        .select("OrganismKey", "LocationKey", date_key("FullDate").alias("DateKey"), "Occurrence")
+        .select(*FACT_COLUMNS)
     )
     by_name, by_county = _sample_lookups(organisms, dim_location)
-    measured = (
+    county_keys = _broadcast_if_small(by_county)
+    resolved = (
         sample_measures(samples_long_df)
-        .distinct()
+        .withColumn("DateKey", date_key("FullDate"))
         .join(by_name, "pest_name", "left")
-        .join(by_county, "County", "left")
-        .select("OrganismKey", "LocationKey", date_key("FullDate").alias("DateKey"), "Occurrence")
+        .select("OrganismKey", "County", "DateKey", "Occurrence")
+    )
+    sighting_keys = F.broadcast(by_scientific_name.select("OrganismKey").distinct().withColumn("_shared", F.lit(True)))
+    flagged = resolved.join(sighting_keys, "OrganismKey", "left")
+    may_meet_sightings = F.col("OrganismKey").isNull() | F.col("_shared").isNotNull()
+    apart = (
+        flagged.filter(~may_meet_sightings)
+        .drop("_shared")
+        .repartition("OrganismKey", "DateKey", "Occurrence")
+        .distinct()
+        .join(county_keys, "County", "left")
+        .select(*FACT_COLUMNS)
+        .distinct()
     )
-    return seen.unionByName(measured).distinct()
+    shared = flagged.filter(may_meet_sightings).join(county_keys, "County", "left").select(*FACT_COLUMNS)
+    return apart.unionByName(seen.unionByName(shared).distinct())
 
 
 def lookup_orphans(

@@ -22,10 +22,10 @@ from apiary.plans.questions import (
     scorecard_between,
     top_virus_counties_from_star,
 )
-from apiary.plans.star import Star, build_star
+from apiary.plans.star import Star, build_star, checkpointed
 from apiary.plans.views import observations_flat_view, observations_full_view, observations_limited_view
 from apiary.plans.warehouse import load_new_rows, refresh_from_feeds, replay_history, warehouse_quality_report
-from apiary.session import new_run_folder, use_utc
+from apiary.session import checkpoint_root, new_run_folder, use_utc
 from apiary.sources.storage import TableStore
 from apiary.sources.tables import FeedTables
 
@@ -35,8 +35,9 @@ def _feeds(spark: SparkSession, tables_dir: str) -> FeedTables:
     return FeedTables.load(spark, tables_dir)
 
 
-def _star(spark: SparkSession, tables_dir: str) -> Star:
-    return build_star(_feeds(spark, tables_dir))
+def _star(spark: SparkSession, tables_dir: str, **options) -> Star:
+    checkpoint_root(spark)
+    return build_star(_feeds(spark, tables_dir), keep=checkpointed, **options)
 
 
 def _store(spark: SparkSession, label: str) -> TableStore:
@@ -167,8 +168,7 @@ def detect_organism_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _merged(spark: SparkSession, tables_dir: str, history: str) -> DataFrame:
-    feeds = _feeds(spark, tables_dir)
-    star = build_star(feeds, history=history)
+    star = _star(spark, tables_dir, history=history)
     return _store(spark, "dimensions").replace("dim_organism", star.organisms)
 
 
@@ -211,8 +211,7 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def answer_top_virus_counties_from_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From the raw feeds alone, with a fresh organism dimension: the 2024 virus question."""
-    feeds = _feeds(spark, tables_dir)
-    star = build_star(feeds, organism_state=dims.empty_organisms(spark))
+    star = _star(spark, tables_dir, organism_state=dims.empty_organisms(spark))
     return top_virus_counties_from_star(star, 2024, 3)
 
 

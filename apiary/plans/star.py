@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,25 +25,43 @@ class Star:
     fact: DataFrame
 
 
+def lazy(df: DataFrame) -> DataFrame:
+    return df
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once into the session's checkpoint folder and cuts its lineage.
+
+    Used for the models that several later models read: without it each reader would
+    re-derive them from the raw lines (column pruning makes the copies differ, so
+    Spark cannot reuse their exchanges).
+    """
+    return df.checkpoint(eager=True)
+
+
 def build_star(
     feeds: FeedTables,
     as_of=dims.RUN_AS_OF,
     organism_state: DataFrame | None = None,
     history: str = "full",
+    keep: Callable[[DataFrame], DataFrame] = lazy,
 ) -> Star:
-    """Every model of one warehouse run, as plans (nothing is executed here).
+    """Every model of one warehouse run.
 
     ``organism_state`` is the organism dimension before the run; by default the
-    project's ``organism_versions``.
+    project's ``organism_versions``.  ``keep`` is applied to the models that several
+    others read (raw samples, staged occurrences, location and organism dimensions):
+    ``lazy`` leaves one plan for the caller to run, ``checkpointed`` materializes them
+    so that each is computed once.
     """
-    samples = staging.samples_from_lines(feeds.survey_rows)
+    samples = keep(staging.samples_from_lines(feeds.survey_rows))
     occurrences = staging.occurrences_from_lines(feeds.sighting_rows)
     long_ = staging.samples_long(samples)
-    staged = staging.staged_occurrences(occurrences)
+    staged = keep(staging.staged_occurrences(occurrences))
     dim_date = dims.dim_date(samples, staged)
-    dim_location = dims.dim_location(samples, staged)
+    dim_location = keep(dims.dim_location(samples, staged))
     state = feeds.organism_versions if organism_state is None else organism_state
     source = dims.organism_source(dims.organism_members(long_, staged))
-    organisms = dims.scd2_merge(state, source, as_of, history)
+    organisms = keep(dims.scd2_merge(state, source, as_of, history))
     fact = fact_observations(staged, long_, dim_location, organisms)
-    return Star(samples, occurrences, long_, staged, dim_date, dim_location, organisms, fact)
+    return Star(samples, staged if keep is not lazy else occurrences, long_, staged, dim_date, dim_location, organisms, fact)
