@@ -302,6 +302,10 @@ CURRENT_ORGANISMS = """SELECT OrganismKey, Type, Name, ScientificName, Unit,
 FROM organism_versions WHERE is_current = 1
 QUALIFY row_number() OVER (PARTITION BY Name ORDER BY valid_from DESC, OrganismKey DESC) = 1"""
 FACT_OBSERVATIONS = _with_star("SELECT * FROM fact")
+FACT_BY_ORGANISM_NAME = _with_star(
+    """SELECT o.Name AS OrganismName, f.LocationKey, f.DateKey, f.Occurrence
+FROM fact f LEFT JOIN (SELECT DISTINCT OrganismKey, Name FROM organisms) o ON o.OrganismKey = f.OrganismKey"""
+)
 
 MISSING_FACT_KEYS = _with_star(
     "\nUNION ALL\n".join(
