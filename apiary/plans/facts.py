@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,30 +65,27 @@ def _broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_LOOKUP_ROWS
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
-def fact_observations(
-    occurrences: DataFrame, samples_long_df: DataFrame, dim_location: DataFrame, organisms: DataFrame
-) -> DataFrame:
-    """Distinct (OrganismKey, LocationKey, DateKey, Occurrence) over both feeds.
-
-    Sightings find their organism by scientific name among current versions, and every
-    location row at exactly the same coordinates.  Long samples find their organism by
-    name and every location row with the same county name, in any state.  A lookup
-    with no match leaves a NULL key; a NULL measure stays NULL.
+@dataclass(frozen=True)
+class FactParts:
+    """The two sides of the fact before they are combined.
 
-    The date key is computed from the date itself: the date dimension is built from
-    these very rows, so it holds a row for a date exactly when the date is not NULL,
-    and the lookup needs no join.  Each side is reduced to distinct contributions
-    before its joins.
-
-    The county lookup multiplies each sample row by the number of keys sharing its
-    county name (tens, for common names).  Two resulting rows can only be equal if
-    they agree in OrganismKey, DateKey and Occurrence, which the county join does not
-    change; so the sample rows are shuffled on those columns before the join (a
-    fraction of the rows after it) and deduplicated within their partitions.  Only
-    sample rows whose organism key is NULL or also used by sightings can equal a
-    sighting row; those few are deduplicated together with the sightings.
+    ``seen``: distinct sighting rows with all four keys resolved.  ``resolved``: sample
+    rows with organism and date keys, still carrying their ``County``; the county lookup
+    ``county_keys`` multiplies each into one row per location key sharing the county
+    name.  ``sighting_keys``: organism keys that sightings use.
     """
+
+    seen: DataFrame
+    resolved: DataFrame
+    county_keys: DataFrame
+    sighting_keys: DataFrame
+
+
+def fact_parts(
+    occurrences: DataFrame, samples_long_df: DataFrame, dim_location: DataFrame, organisms: DataFrame
+) -> FactParts:
     by_scientific_name, by_point = _sighting_lookups(organisms, dim_location)
+    # Keys are computed on the distinct contributions, before the joins multiply them.
     seen = (
         sighting_measures(occurrences)
         .distinct()
@@ -96,27 +95,74 @@ def fact_observations(
         .select(*FACT_COLUMNS)
     )
     by_name, by_county = _sample_lookups(organisms, dim_location)
-    county_keys = _broadcast_if_small(by_county)
     resolved = (
         sample_measures(samples_long_df)
         .withColumn("DateKey", date_key("FullDate"))
         .join(by_name, "pest_name", "left")
         .select("OrganismKey", "County", "DateKey", "Occurrence")
     )
-    sighting_keys = F.broadcast(by_scientific_name.select("OrganismKey").distinct().withColumn("_shared", F.lit(True)))
-    flagged = resolved.join(sighting_keys, "OrganismKey", "left")
+    seen_names = occurrences.select("scientificName").distinct()
+    sighting_keys = by_scientific_name.join(seen_names, "scientificName", "left_semi").select("OrganismKey").distinct()
+    return FactParts(seen, resolved, _broadcast_if_small(by_county), sighting_keys)
+
+
+def combine_fact(parts: FactParts) -> DataFrame:
+    """Distinct union of the two sides, with the county fan-out deduplicated locally.
+
+    Two expanded sample rows can only be equal if they agree in OrganismKey, DateKey
+    and Occurrence, which the county join does not change; so the sample rows are
+    shuffled on those columns before the join (a fraction of the rows after it) and
+    deduplicated within their partitions.  Only sample rows whose organism key is NULL
+    or also used by sightings can equal a sighting row; those few are deduplicated
+    together with the sightings.
+    """
+    flags = F.broadcast(parts.sighting_keys.withColumn("_shared", F.lit(True)))
+    flagged = parts.resolved.join(flags, "OrganismKey", "left")
     may_meet_sightings = F.col("OrganismKey").isNull() | F.col("_shared").isNotNull()
     apart = (
         flagged.filter(~may_meet_sightings)
         .drop("_shared")
         .repartition("OrganismKey", "DateKey", "Occurrence")
         .distinct()
-        .join(county_keys, "County", "left")
+        .join(parts.county_keys, "County", "left")
         .select(*FACT_COLUMNS)
         .distinct()
     )
-    shared = flagged.filter(may_meet_sightings).join(county_keys, "County", "left").select(*FACT_COLUMNS)
-    return apart.unionByName(seen.unionByName(shared).distinct())
+    shared = flagged.filter(may_meet_sightings).join(parts.county_keys, "County", "left").select(*FACT_COLUMNS)
+    return apart.unionByName(parts.seen.unionByName(shared).distinct())
+
+
+def fact_observations(
+    occurrences: DataFrame, samples_long_df: DataFrame, dim_location: DataFrame, organisms: DataFrame
+) -> DataFrame:
+    """Distinct (OrganismKey, LocationKey, DateKey, Occurrence) over both feeds.
+
+    Sightings find their organism by scientific name among current versions, and every
+    location row at exactly the same coordinates.  Long samples find their organism by
+    name and every location row with the same county name, in any state.  A lookup
+    with no match leaves a NULL key; a NULL measure stays NULL.
+
+    The date key is computed from the date itself: the date dimension is built from
+    these very rows, so it holds a row for a date exactly when the date is not NULL,
+    and the lookup needs no join.
+    """
+    return combine_fact(fact_parts(occurrences, samples_long_df, dim_location, organisms))
+
+
+def expansion_is_exact(parts: FactParts) -> bool:
+    """Whether per-county aggregates of the sample side, spread over the county's keys,
+    equal aggregates of the deduplicated fact.
+
+    True when no location key serves two county names and no organism key of the sample
+    side is also used by sightings: then no expanded sample row can equal another or a
+    sighting row.  Both checks read only the small lookup tables.
+    """
+    shared_location = (
+        parts.county_keys.groupBy("LocationKey").agg(F.countDistinct("County").alias("n")).filter("n > 1").limit(1)
+    )
+    sample_keys = parts.resolved.select("OrganismKey").filter(F.col("OrganismKey").isNotNull()).distinct()
+    shared_organism = sample_keys.join(parts.sighting_keys, "OrganismKey", "left_semi").limit(1)
+    return shared_location.count() == 0 and shared_organism.count() == 0
 
 
 def lookup_orphans(

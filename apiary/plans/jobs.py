@@ -22,10 +22,10 @@ from apiary.plans.questions import (
     scorecard_between,
     top_virus_counties_from_star,
 )
-from apiary.plans.star import Star, build_star, checkpointed
+from apiary.plans.star import Star, build_star, materialized_in
 from apiary.plans.views import observations_flat_view, observations_full_view, observations_limited_view
 from apiary.plans.warehouse import load_new_rows, refresh_from_feeds, replay_history, warehouse_quality_report
-from apiary.session import checkpoint_root, new_run_folder, use_utc
+from apiary.session import new_run_folder, use_utc
 from apiary.sources.storage import TableStore
 from apiary.sources.tables import FeedTables
 
@@ -36,8 +36,8 @@ def _feeds(spark: SparkSession, tables_dir: str) -> FeedTables:
 
 
 def _star(spark: SparkSession, tables_dir: str, **options) -> Star:
-    checkpoint_root(spark)
-    return build_star(_feeds(spark, tables_dir), keep=checkpointed, **options)
+    """The star of one run, its shared models written once to a fresh run folder."""
+    return build_star(_feeds(spark, tables_dir), keep=materialized_in(_store(spark, "star")), **options)
 
 
 def _store(spark: SparkSession, label: str) -> TableStore:

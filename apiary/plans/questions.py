@@ -1,6 +1,6 @@
 """County questions over the star.
 
-The location dimension has a row per point, so the reference answers repeat each fact
+The location dimension has a row per point, so joined answers repeat each fact
 once per point of its location key.  These plans reproduce that count exactly without
 materializing the repeated rows: the fact is first aggregated per (organism, location
 key) - a map-side partial aggregate that shrinks it to the number of distinct pairs -
@@ -16,34 +16,67 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apiary import domain
+from apiary.plans.facts import expansion_is_exact
 from apiary.plans.star import Star
 
 
-def weighted_pairs(star: Star, place_columns: Sequence[str] = ("County",), year: int | None = None) -> DataFrame:
-    """Fact aggregated per (organism version, place) with fan-out weights.
+def _pair_sums(fact: DataFrame, by: Sequence[str], dates: DataFrame | None) -> DataFrame:
+    """Per ``by``: weighted sum, non-NULL count and row count of Occurrence.
 
-    Returns one row per (OrganismKey, LocationKey) joined to every organism row of the
-    key (all versions) and to its place, with
-    ``s`` = weighted sum of Occurrence, ``n`` = weighted count of non-NULL Occurrence and
-    ``r`` = weighted count of rows.  With ``year`` the fact is restricted to dates whose
-    date-dimension rows have that Year, once per such row.
+    With ``dates`` (DateKey, _date_rows) rows are restricted to those dates and each
+    counts once per date row.
     """
-    fact = star.fact.filter(F.col("OrganismKey").isNotNull() & F.col("LocationKey").isNotNull())
     weight: Column = F.lit(1).cast("long")
-    if year is not None:
-        dates = (
-            star.dim_date.filter(F.col("Year") == year)
-            .groupBy("DateKey")
-            .agg(F.count(F.lit(1)).alias("_date_rows"))
-        )
+    if dates is not None:
         fact = fact.join(dates, "DateKey")
         weight = F.col("_date_rows")
     occ = F.col("Occurrence")
-    per_pair = fact.groupBy("OrganismKey", "LocationKey").agg(
+    return fact.groupBy(*by).agg(
         F.sum(occ * weight).alias("_s"),
         F.sum(F.when(occ.isNotNull(), weight).otherwise(F.lit(0))).alias("_n"),
         F.sum(weight).alias("_r"),
     )
+
+
+def _fact_pairs(star: Star, dates: DataFrame | None) -> DataFrame:
+    """Sums per (OrganismKey, LocationKey) of the fact's rows with both keys.
+
+    When the sample side's county fan-out creates no duplicates (checked on the lookup
+    tables), the sample rows are summed per (organism, county) first and only those sums
+    are spread over the county's location keys; the fanned-out fact is never built.
+    Otherwise the deduplicated fact is summed directly.
+    """
+    parts = star.parts
+    if parts is not None and expansion_is_exact(parts):
+        seen = parts.seen.filter(F.col("OrganismKey").isNotNull() & F.col("LocationKey").isNotNull()).distinct()
+        sighted = _pair_sums(seen, ["OrganismKey", "LocationKey"], dates)
+        samples = parts.resolved.filter(F.col("OrganismKey").isNotNull()).distinct()
+        per_county = _pair_sums(samples, ["OrganismKey", "County"], dates)
+        measured = per_county.join(parts.county_keys, "County").groupBy("OrganismKey", "LocationKey").agg(
+            F.sum("_s").alias("_s"), F.sum("_n").alias("_n"), F.sum("_r").alias("_r")
+        )
+        return sighted.unionByName(measured)
+    fact = star.fact.filter(F.col("OrganismKey").isNotNull() & F.col("LocationKey").isNotNull())
+    return _pair_sums(fact, ["OrganismKey", "LocationKey"], dates)
+
+
+def weighted_pairs(star: Star, place_columns: Sequence[str] = ("County",), year: int | None = None) -> DataFrame:
+    """Fact sums per (organism version, place) with the location fan-out as a weight.
+
+    Returns one row per (OrganismKey, LocationKey) sum joined to every organism row of
+    the key (all versions) and to its place, with ``s`` = weighted sum of Occurrence,
+    ``n`` = weighted count of non-NULL Occurrence and ``r`` = weighted count of rows.
+    With ``year`` the fact is restricted to dates whose date-dimension rows have that
+    Year, once per such row.
+    """
+    dates = None
+    if year is not None:
+        dates = (
+            star.dim_date.filter(F.col("Year") == year)
+            .groupBy("DateKey")
+            .agg(F.count(F.lit(1)).alias("_date_rows"))
+        )
+    per_pair = _fact_pairs(star, dates)
     places = star.dim_location.groupBy("LocationKey", *place_columns).agg(F.count(F.lit(1)).alias("_w"))
     organisms = star.organisms.select("OrganismKey", "Type", "Name")
     w = F.col("_w")

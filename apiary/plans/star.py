@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 
 from apiary.plans import dimensions as dims
 from apiary.plans import staging
-from apiary.plans.facts import fact_observations
+from apiary.plans.facts import FactParts, combine_fact, fact_parts
+from apiary.sources.storage import TableStore
 from apiary.sources.tables import FeedTables
 
 
@@ -23,6 +24,7 @@ class Star:
     dim_location: DataFrame
     organisms: DataFrame
     fact: DataFrame
+    parts: FactParts | None = None
 
 
 def lazy(df: DataFrame) -> DataFrame:
@@ -30,13 +32,24 @@ def lazy(df: DataFrame) -> DataFrame:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Computes ``df`` once into the session's checkpoint folder and cuts its lineage.
+    """Computes ``df`` once into the session's checkpoint folder and cuts its lineage."""
+    return df.checkpoint(eager=True)
+
+
+def materialized_in(store: TableStore) -> Callable[[DataFrame], DataFrame]:
+    """A ``keep`` that writes each model as a Parquet table of ``store`` and reads it back.
 
     Used for the models that several later models read: without it each reader would
-    re-derive them from the raw lines (column pruning makes the copies differ, so
-    Spark cannot reuse their exchanges).
+    re-derive them from the raw lines (column pruning makes the copies differ, so Spark
+    cannot reuse their exchanges).  Parquet keeps the columns compressed, and the
+    planner sees the real table sizes when it chooses broadcasts.
     """
-    return df.checkpoint(eager=True)
+    counter = iter(range(1_000_000))
+
+    def keep(df: DataFrame) -> DataFrame:
+        return store.replace(f"model_{next(counter)}", df)
+
+    return keep
 
 
 def build_star(
@@ -63,5 +76,8 @@ def build_star(
     state = feeds.organism_versions if organism_state is None else organism_state
     source = dims.organism_source(dims.organism_members(long_, staged))
     organisms = keep(dims.scd2_merge(state, source, as_of, history))
-    fact = fact_observations(staged, long_, dim_location, organisms)
-    return Star(samples, staged if keep is not lazy else occurrences, long_, staged, dim_date, dim_location, organisms, fact)
+    parts = fact_parts(staged, long_, dim_location, organisms)
+    fact = combine_fact(parts)
+    return Star(
+        samples, staged if keep is not lazy else occurrences, long_, staged, dim_date, dim_location, organisms, fact, parts
+    )

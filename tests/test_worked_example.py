@@ -100,3 +100,19 @@ def test_float_measures_widen_exactly(spark):
     star = build_star(feeds(spark, s, g))
     values = {r[0] for r in star.fact.select("Occurrence").collect()}
     assert 1.2400000095367432 in values
+
+
+def test_question_shortcut_equals_full_fact(star):
+    from dataclasses import replace
+
+    from apiary.plans.facts import expansion_is_exact
+    from tests.compare import normalize
+
+    assert expansion_is_exact(star.parts)
+    full = replace(star, parts=None)
+    for a, b in (
+        (top_virus_counties_from_star(star, 2024, 3), top_virus_counties_from_star(full, 2024, 3)),
+        (pest_ranking(star, "Varroa", 5, False), pest_ranking(full, "Varroa", 5, False)),
+        (scorecard(star, ("State", "County")), scorecard(full, ("State", "County"))),
+    ):
+        assert normalize(a.collect()) == normalize(b.collect())
