@@ -14,7 +14,6 @@ regression over these counts gives the score.
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from functools import cache
@@ -238,7 +237,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_00
 
     fitted = sample.select("label", counts("text").alias("x")).collect()
     y = np.array([r.label for r in fitted], float)
-    weights = fitted_weights(np.array([r.x for r in fitted]), y) if len(y) else np.array([-math.inf, 0, 0, 0, 0])
+    if not len(y):
+        return docs.withColumn("score", F.lit(0.0))
+    weights = fitted_weights(np.array([r.x for r in fitted]), y)
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
