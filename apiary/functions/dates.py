@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _DATETIME = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2})(:[0-9]{2})?(\.[0-9]+)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 _DATETIME_FRACTION_NEEDS_SECONDS = r"T[0-9]{2}:[0-9]{2}\."
-_YEAR_MONTH = r"^[0-9]{4}-[0-9]{2}$"
-_YEAR = r"^[0-9]{4}$"
-_COMPACT = r"^[0-9]{8}$"
+_YEAR_MONTH = r"^[0-9]{4}-[0-9]{2}\z"
+_YEAR = r"^[0-9]{4}\z"
+_COMPACT = r"^[0-9]{8}\z"
 
 
 def _col(c: Column | str) -> Column:

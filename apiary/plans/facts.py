@@ -55,16 +55,6 @@ def sample_measures(samples_long_df: DataFrame) -> DataFrame:
     )
 
 
-#: Largest county-to-key lookup broadcast to every task; beyond it the join shuffles.
-MAX_BROADCAST_LOOKUP_ROWS = 2_000_000
-
-
-def _broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_LOOKUP_ROWS) -> DataFrame:
-    """Marks a lookup for broadcast after checking its size; large lookups are left to
-    the planner (sort-merge join).  The check reads at most ``max_rows + 1`` rows."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 @dataclass(frozen=True)
 class FactParts:
     """The two sides of the fact before they are combined.
@@ -72,7 +62,13 @@ class FactParts:
     ``seen``: distinct sighting rows with all four keys resolved.  ``resolved``: sample
     rows with organism and date keys, still carrying their ``County``; the county lookup
     ``county_keys`` multiplies each into one row per location key sharing the county
-    name.  ``sighting_keys``: organism keys that sightings use.
+    name, with ``_many``: whether the key serves several county names.  ``sighting_keys``:
+    organism keys that sightings use.
+
+    Sample rows are distinct before the county join.  After it, two of them can only be
+    equal on a key that serves several county names, or without a key; and one can only
+    equal a sighting if sightings use its organism key.  Only those rows need another
+    deduplication.
     """
 
     seen: DataFrame
@@ -103,33 +99,36 @@ def fact_parts(
     )
     seen_names = occurrences.select("scientificName").distinct()
     sighting_keys = by_scientific_name.join(seen_names, "scientificName", "left_semi").select("OrganismKey").distinct()
-    return FactParts(seen, resolved, _broadcast_if_small(by_county), sighting_keys)
+    return FactParts(seen, resolved, _with_shared_flag(by_county), sighting_keys)
 
 
-def combine_fact(parts: FactParts) -> DataFrame:
-    """Distinct union of the two sides, with the county fan-out deduplicated locally.
-
-    Two expanded sample rows can only be equal if they agree in OrganismKey, DateKey
-    and Occurrence, which the county join does not change; so the sample rows are
-    shuffled on those columns before the join (a fraction of the rows after it) and
-    deduplicated within their partitions.  Only sample rows whose organism key is NULL
-    or also used by sightings can equal a sighting row; those few are deduplicated
-    together with the sightings.
-    """
-    flags = F.broadcast(parts.sighting_keys.withColumn("_shared", F.lit(True)))
-    flagged = parts.resolved.join(flags, "OrganismKey", "left")
+def _with_shared_flag(by_county: DataFrame) -> DataFrame:
+    shared = by_county.groupBy("LocationKey").agg((F.count_distinct("County") > 1).alias("_many"))
+    return by_county.join(shared, "LocationKey")
+
+
+def split_samples(parts: FactParts) -> tuple[DataFrame, DataFrame]:
+    """Distinct sample rows whose organism key sightings do not use, and those where they do
+    (or that have none)."""
+    flags = parts.sighting_keys.withColumn("_shared", F.lit(True))
+    flagged = parts.resolved.distinct().join(flags, "OrganismKey", "left")
     may_meet_sightings = F.col("OrganismKey").isNull() | F.col("_shared").isNotNull()
-    apart = (
-        flagged.filter(~may_meet_sightings)
-        .drop("_shared")
-        .repartition("OrganismKey", "DateKey", "Occurrence")
-        .distinct()
-        .join(parts.county_keys, "County", "left")
-        .select(*FACT_COLUMNS)
-        .distinct()
+    return flagged.filter(~may_meet_sightings).drop("_shared"), flagged.filter(may_meet_sightings).drop("_shared")
+
+
+def combine_fact(parts: FactParts) -> DataFrame:
+    """Distinct union of the two sides; see ``FactParts`` for what can repeat."""
+    apart, meeting = split_samples(parts)
+    keys = parts.county_keys
+    once = apart.join(keys.filter("not _many"), "County").select(*FACT_COLUMNS)
+    repeated = (
+        apart.join(keys.filter("_many"), "County").select(*FACT_COLUMNS)
+        .unionByName(apart.join(keys.select("County").distinct(), "County", "left_anti").select(
+            "OrganismKey", F.lit(None).cast("string").alias("LocationKey"), "DateKey", "Occurrence"))
+        .unionByName(meeting.join(keys, "County", "left").select(*FACT_COLUMNS))
+        .unionByName(parts.seen)
     )
-    shared = flagged.filter(may_meet_sightings).join(parts.county_keys, "County", "left").select(*FACT_COLUMNS)
-    return apart.unionByName(parts.seen.unionByName(shared).distinct())
+    return once.unionByName(repeated.distinct())
 
 
 def fact_observations(
@@ -149,22 +148,6 @@ def fact_observations(
     return combine_fact(fact_parts(occurrences, samples_long_df, dim_location, organisms))
 
 
-def expansion_is_exact(parts: FactParts) -> bool:
-    """Whether per-county aggregates of the sample side, spread over the county's keys,
-    equal aggregates of the deduplicated fact.
-
-    True when no location key serves two county names and no organism key of the sample
-    side is also used by sightings: then no expanded sample row can equal another or a
-    sighting row.  Both checks read only the small lookup tables.
-    """
-    shared_location = (
-        parts.county_keys.groupBy("LocationKey").agg(F.countDistinct("County").alias("n")).filter("n > 1").limit(1)
-    )
-    sample_keys = parts.resolved.select("OrganismKey").filter(F.col("OrganismKey").isNotNull()).distinct()
-    shared_organism = sample_keys.join(parts.sighting_keys, "OrganismKey", "left_semi").limit(1)
-    return shared_location.count() == 0 and shared_organism.count() == 0
-
-
 def lookup_orphans(
     occurrences: DataFrame, samples_long_df: DataFrame, dim_location: DataFrame, organisms: DataFrame
 ) -> DataFrame:

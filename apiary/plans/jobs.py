@@ -131,9 +131,8 @@ def stage_survey_long(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct raw sighting rows; replaces the staged occurrences table."""
-    star = _star(spark, tables_dir)
-    return _store(spark, "staging").replace("staged_occurrences", star.staged_occurrences)
+    """Distinct raw sighting rows, written to the staged occurrences table."""
+    return _star(spark, tables_dir).staged_occurrences
 
 
 def build_dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,9 +142,8 @@ def build_dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_dim_location(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The location dimension (places and points); replaces its table."""
-    star = _star(spark, tables_dir)
-    return _store(spark, "dimensions").replace("dim_location", star.dim_location)
+    """The location dimension (places and points), written to its table."""
+    return _star(spark, tables_dir).dim_location
 
 
 def build_dim_location_places(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,21 +153,17 @@ def build_dim_location_places(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def list_organism_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The organisms the feeds mention, with type and unit."""
-    star = _star(spark, tables_dir)
-    return dims.organism_members(star.samples_long, star.staged_occurrences)
+    return _star(spark, tables_dir).organism_members
 
 
 def detect_organism_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Organisms whose source description is new or differs from the current version."""
     feeds = _feeds(spark, tables_dir)
-    star = build_star(feeds)
-    source = dims.organism_source(dims.organism_members(star.samples_long, star.staged_occurrences))
-    return dims.detect_changes(source, feeds.organism_versions)
+    return dims.detect_changes(dims.organism_source(build_star(feeds).organism_members), feeds.organism_versions)
 
 
 def _merged(spark: SparkSession, tables_dir: str, history: str) -> DataFrame:
-    star = _star(spark, tables_dir, history=history)
-    return _store(spark, "dimensions").replace("dim_organism", star.organisms)
+    return _star(spark, tables_dir, history=history).organisms
 
 
 def merge_organism_history(spark: SparkSession, tables_dir: str) -> DataFrame:

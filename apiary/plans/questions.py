@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apiary import domain
-from apiary.plans.facts import expansion_is_exact
+from apiary.plans.facts import FACT_COLUMNS, split_samples
 from apiary.plans.star import Star
 
 
@@ -41,23 +41,23 @@ def _pair_sums(fact: DataFrame, by: Sequence[str], dates: DataFrame | None) -> D
 def _fact_pairs(star: Star, dates: DataFrame | None) -> DataFrame:
     """Sums per (OrganismKey, LocationKey) of the fact's rows with both keys.
 
-    When the sample side's county fan-out creates no duplicates (checked on the lookup
-    tables), the sample rows are summed per (organism, county) first and only those sums
-    are spread over the county's location keys; the fanned-out fact is never built.
-    Otherwise the deduplicated fact is summed directly.
+    Where a location key serves one county name and sightings do not use the organism, the
+    county join repeats rows but makes no two equal: those rows are summed per (organism,
+    county), and only the sums are spread over the county's keys.  All other rows are
+    joined, deduplicated and summed one by one.
     """
-    parts = star.parts
-    if parts is not None and expansion_is_exact(parts):
-        seen = parts.seen.filter(F.col("OrganismKey").isNotNull() & F.col("LocationKey").isNotNull()).distinct()
-        sighted = _pair_sums(seen, ["OrganismKey", "LocationKey"], dates)
-        samples = parts.resolved.filter(F.col("OrganismKey").isNotNull()).distinct()
-        per_county = _pair_sums(samples, ["OrganismKey", "County"], dates)
-        measured = per_county.join(parts.county_keys, "County").groupBy("OrganismKey", "LocationKey").agg(
-            F.sum("_s").alias("_s"), F.sum("_n").alias("_n"), F.sum("_r").alias("_r")
-        )
-        return sighted.unionByName(measured)
-    fact = star.fact.filter(F.col("OrganismKey").isNotNull() & F.col("LocationKey").isNotNull())
-    return _pair_sums(fact, ["OrganismKey", "LocationKey"], dates)
+    parts, pair = star.parts, ["OrganismKey", "LocationKey"]
+    apart, meeting = split_samples(parts)
+    per_county = _pair_sums(apart, ["OrganismKey", "County"], dates)
+    spread = per_county.join(parts.county_keys.filter("not _many"), "County").select(*pair, "_s", "_n", "_r")
+    others = (
+        apart.join(parts.county_keys.filter("_many"), "County").select(*FACT_COLUMNS)
+        .unionByName(meeting.join(parts.county_keys, "County").select(*FACT_COLUMNS))
+        .unionByName(parts.seen)
+        .filter(F.col("OrganismKey").isNotNull() & F.col("LocationKey").isNotNull())
+        .distinct()
+    )
+    return spread.unionByName(_pair_sums(others, pair, dates))
 
 
 def weighted_pairs(star: Star, place_columns: Sequence[str] = ("County",), year: int | None = None) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -16,24 +18,62 @@ from apiary.sources.tables import FeedTables
 
 @dataclass(frozen=True)
 class Star:
-    samples: DataFrame
-    occurrences: DataFrame
-    samples_long: DataFrame
-    staged_occurrences: DataFrame
-    dim_date: DataFrame
-    dim_location: DataFrame
-    organisms: DataFrame
-    fact: DataFrame
-    parts: FactParts | None = None
+    """The models of one warehouse run; each is planned, and written, when it is first asked for.
 
+    ``keep`` is applied to the models that several others read: raw samples, staged
+    occurrences, location and organism dimensions.
+    """
 
-def lazy(df: DataFrame) -> DataFrame:
-    return df
+    feeds: FeedTables
+    as_of: dt.datetime
+    organism_state: DataFrame
+    history: str
+    keep: Callable[[DataFrame], DataFrame]
+
+    @cached_property
+    def samples(self) -> DataFrame:
+        return self.keep(staging.samples_from_lines(self.feeds.survey_rows))
+
+    @cached_property
+    def occurrences(self) -> DataFrame:
+        return staging.occurrences_from_lines(self.feeds.sighting_rows)
+
+    @cached_property
+    def samples_long(self) -> DataFrame:
+        return staging.samples_long(self.samples)
+
+    @cached_property
+    def staged_occurrences(self) -> DataFrame:
+        return self.keep(staging.staged_occurrences(self.occurrences))
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return dims.dim_date(self.samples, self.staged_occurrences)
 
+    @cached_property
+    def dim_location(self) -> DataFrame:
+        return self.keep(dims.dim_location(self.samples, self.staged_occurrences))
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Computes ``df`` once into the session's checkpoint folder and cuts its lineage."""
-    return df.checkpoint(eager=True)
+    @cached_property
+    def organism_members(self) -> DataFrame:
+        return dims.organism_members(self.samples_long, self.staged_occurrences)
+
+    @cached_property
+    def organisms(self) -> DataFrame:
+        source = dims.organism_source(self.organism_members)
+        return self.keep(dims.scd2_merge(self.organism_state, source, self.as_of, self.history))
+
+    @cached_property
+    def parts(self) -> FactParts:
+        return fact_parts(self.staged_occurrences, self.samples_long, self.dim_location, self.organisms)
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return combine_fact(self.parts)
+
+
+def lazy(df: DataFrame) -> DataFrame:
+    return df
 
 
 def materialized_in(store: TableStore) -> Callable[[DataFrame], DataFrame]:
@@ -59,25 +99,11 @@ def build_star(
     history: str = "full",
     keep: Callable[[DataFrame], DataFrame] = lazy,
 ) -> Star:
-    """Every model of one warehouse run.
+    """The models of one warehouse run.
 
     ``organism_state`` is the organism dimension before the run; by default the
-    project's ``organism_versions``.  ``keep`` is applied to the models that several
-    others read (raw samples, staged occurrences, location and organism dimensions):
-    ``lazy`` leaves one plan for the caller to run, ``checkpointed`` materializes them
-    so that each is computed once.
+    project's ``organism_versions``.  With ``keep=lazy`` every model stays a plan for the
+    caller to run; ``materialized_in`` writes the shared ones once.
     """
-    samples = keep(staging.samples_from_lines(feeds.survey_rows))
-    occurrences = staging.occurrences_from_lines(feeds.sighting_rows)
-    long_ = staging.samples_long(samples)
-    staged = keep(staging.staged_occurrences(occurrences))
-    dim_date = dims.dim_date(samples, staged)
-    dim_location = keep(dims.dim_location(samples, staged))
     state = feeds.organism_versions if organism_state is None else organism_state
-    source = dims.organism_source(dims.organism_members(long_, staged))
-    organisms = keep(dims.scd2_merge(state, source, as_of, history))
-    parts = fact_parts(staged, long_, dim_location, organisms)
-    fact = combine_fact(parts)
-    return Star(
-        samples, staged if keep is not lazy else occurrences, long_, staged, dim_date, dim_location, organisms, fact, parts
-    )
+    return Star(feeds, as_of, state, history, keep)

@@ -33,6 +33,8 @@ def _one(spark, expr, values, schema="v string"):
         ("2024-13", None),
         ("2024-05-03t10:15", None),
         ("2024-05-03T10:15.5", None),
+        ("2024-05-03\n", None),
+        ("2024-05-03T10:15\n", None),
         (None, None),
     ],
 )

@@ -9,7 +9,7 @@ points of its sighting key double that to 30.
 import pytest
 from pyspark.sql import functions as F
 
-from apiary.plans.questions import pest_ranking, scorecard, top_virus_counties_from_star
+from apiary.plans.questions import _fact_pairs, pest_ranking, scorecard, top_virus_counties_from_star
 from apiary.plans.star import build_star
 from apiary.plans.views import observations_flat_view, observations_full_view, observations_limited_view
 from apiary.operators.quality import check_unique
@@ -102,17 +102,34 @@ def test_float_measures_widen_exactly(spark):
     assert 1.2400000095367432 in values
 
 
-def test_question_shortcut_equals_full_fact(star):
-    from dataclasses import replace
-
-    from apiary.plans.facts import expansion_is_exact
-    from tests.compare import normalize
-
-    assert expansion_is_exact(star.parts)
-    full = replace(star, parts=None)
-    for a, b in (
-        (top_virus_counties_from_star(star, 2024, 3), top_virus_counties_from_star(full, 2024, 3)),
-        (pest_ranking(star, "Varroa", 5, False), pest_ranking(full, "Varroa", 5, False)),
-        (scorecard(star, ("State", "County")), scorecard(full, ("State", "County"))),
-    ):
-        assert normalize(a.collect()) == normalize(b.collect())
+def test_questions_add_up_the_fact(spark, star):
+    """Also where two county names share one location key: X + Y-Z and X-Y + Z."""
+    s = survey(spark, [
+        sample("2024", "1", "January", "AL", "Y-Z", "2", "0.5", abpv="40"),
+        sample("2024", "1", "January", "AL", "Z", "2", "0.5", abpv="60"),
+    ])
+    g = sightings(spark, [
+        sighting(1, "2024-05-03", "10", "X", "Y-Z", "32.5", "-85.25"),
+        sighting(2, "2024-05-03", "4", "X-Y", "Z", "32.75", "-85.5"),
+    ])
+    clash = build_star(feeds(spark, s, g))
+    shared = clash.dim_location.filter("State like 'X%'").select("LocationKey").distinct().collect()
+    assert len(shared) == 1
+    varroa = clash.organisms.filter("Name = 'Varroa'").select("OrganismKey")
+    assert clash.fact.filter(F.col("LocationKey") == shared[0][0]).join(varroa, "OrganismKey").count() == 1
+    pair = ["OrganismKey", "LocationKey"]
+    for one in (star, clash):
+        found = {tuple(r[:2]): tuple(r[2:]) for r in _fact_pairs(one, None).collect()}
+        facts = one.fact.dropna(subset=pair).groupBy(*pair).agg(F.sum("Occurrence"), F.count("Occurrence"), F.count("*"))
+        expected = {tuple(r[:2]): tuple(r[2:]) for r in facts.collect()}
+        assert found.keys() == expected.keys()
+        for key, sums in expected.items():
+            assert found[key] == pytest.approx(sums)
+
+
+def test_a_job_builds_only_the_models_it_needs(spark):
+    kept = []
+    s = survey(spark, [sample("2024", "1", "January", "AL", "Lee", "1.24", "0")])
+    star = build_star(feeds(spark, s, None), keep=lambda df: kept.append(df) or df)
+    assert star.samples_long.count() == 12
+    assert len(kept) == 1
