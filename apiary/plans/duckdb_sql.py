@@ -478,3 +478,55 @@ SELECT md5(Name || '-' || strftime(as_of, '%Y-%m-%d %H:%M:%S')) AS OrganismKey,
   ScientificName, {_organism_unit('Name')} AS Unit, as_of AS valid_from, valid_to,
   CASE WHEN valid_to IS NULL THEN 1 ELSE 0 END AS is_current
 FROM versions"""
+
+COUNTY_TREND = f"""SELECT stateProvince, county, year, count(*) AS sightings, CAST(sum(individualCount) AS BIGINT) AS individuals
+FROM ({OCCURRENCES}) GROUP BY ALL"""
+
+PEST_CORRELATION = f"""WITH samples AS ({SAMPLES}),
+levels AS (
+  SELECT {_state('state_code')} AS State, sampling_county, sample_year, pest_name, avg(CAST(value AS DOUBLE)) AS level
+  FROM ({SAMPLES_LONG_FROM}) GROUP BY ALL),
+bees AS (SELECT stateProvince, county, year, CAST(sum(individualCount) AS DOUBLE) AS bees FROM ({OCCURRENCES}) GROUP BY ALL),
+pairs AS (
+  SELECT pest_name, level, bees FROM levels
+  JOIN bees ON stateProvince = State AND county = sampling_county AND year = sample_year
+  WHERE State <> 'Unknown' AND level IS NOT NULL)
+SELECT p.pest_name, count(level) AS pairs,
+  CASE WHEN min(level) < max(level) AND min(bees) < max(bees) THEN corr(level, bees) END AS correlation
+FROM (VALUES {', '.join(f"('{label}')" for label, _ in domain.MEASURES)}) p(pest_name)
+LEFT JOIN pairs ON pairs.pest_name = p.pest_name GROUP BY 1"""
+
+LATE_SIGHTINGS = f"""SELECT f.file_name, CAST(year(timezone('UTC', f.arrived_at)) AS INTEGER) AS arrival_year, count(k.year) AS kept,
+  count(CASE WHEN k.year < year(timezone('UTC', f.arrived_at)) THEN 1 END) AS late
+FROM landing_files f
+LEFT JOIN (SELECT landing_file, CAST(year AS INTEGER) AS year FROM sighting_rows WHERE {_SIGHTING_KEPT}) k ON k.landing_file = f.file_name
+WHERE f.feed = 'gbif' GROUP BY ALL"""
+
+_FILE_SIGHTINGS = OCCURRENCES.replace("SELECT DISTINCT", "SELECT DISTINCT landing_file,").replace("FROM sighting_rows", "FROM all_sightings")
+_FILE_SAMPLES = _TYPED_KEPT_SAMPLES.replace("FROM survey_rows", "FROM all_surveys")
+REPEATED_LANDINGS = f"""WITH files AS (
+  SELECT file_name, feed, arrived_at FROM landing_files UNION ALL SELECT file_name, feed, arrived_at FROM resent_files),
+all_sightings AS (SELECT * FROM sighting_rows UNION ALL BY NAME SELECT * FROM resent_sighting_rows),
+all_surveys AS (SELECT * FROM survey_rows UNION ALL BY NAME SELECT * FROM resent_survey_rows),
+content AS (
+  SELECT 'gbif' AS feed, landing_file, CAST(row({', '.join(domain.OCCURRENCE_COLUMNS)}) AS VARCHAR) AS content FROM ({_FILE_SIGHTINGS})
+  UNION
+  SELECT 'aphis', landing_file, CAST(row({', '.join(domain.SAMPLE_COLUMNS)}) AS VARCHAR) FROM ({_FILE_SAMPLES})),
+held AS (SELECT f.*, c.content FROM files f JOIN content c ON c.landing_file = f.file_name AND c.feed = f.feed),
+sizes AS (SELECT file_name, feed, arrived_at, count(*) AS distinct_rows FROM held GROUP BY ALL),
+shared AS (
+  SELECT a.file_name, b.file_name AS other, b.arrived_at AS other_arrived, count(*) AS n
+  FROM held a JOIN held b ON a.feed = b.feed AND a.content = b.content
+    AND (b.arrived_at, b.file_name) < (a.arrived_at, a.file_name) GROUP BY ALL)
+SELECT s.file_name, s.feed, s.distinct_rows, arg_min(h.other, (h.other_arrived, h.other)) AS repeats_file
+FROM sizes s JOIN shared h ON h.file_name = s.file_name AND h.n = s.distinct_rows GROUP BY ALL"""
+
+CURRENT_SIGHTINGS = f"""WITH kept AS ({OCCURRENCES.replace('SELECT DISTINCT', 'SELECT landing_file, line_no,')}),
+delivered AS (
+  SELECT kept.*, coalesce(f.arrived_at, TIMESTAMPTZ '0001-01-01 00:00:00+00') AS arrived_at
+  FROM kept LEFT JOIN landing_files f ON f.file_name = kept.landing_file),
+versions AS (
+  SELECT {', '.join(domain.OCCURRENCE_COLUMNS)}, min((arrived_at, landing_file, line_no)) AS first_delivery
+  FROM delivered GROUP BY {', '.join(domain.OCCURRENCE_COLUMNS)})
+SELECT {', '.join(domain.OCCURRENCE_COLUMNS)} FROM versions
+QUALIFY row_number() OVER (PARTITION BY gbifID ORDER BY first_delivery DESC) = 1"""

@@ -14,7 +14,7 @@ from apiary import domain
 from apiary.operators.cleaning import quarantine_occurrences, quarantine_samples, survey_contract_violations
 from apiary.operators.quality import check_accepted_values, check_non_negative, check_not_null, check_unique
 from apiary.plans import dimensions as dims
-from apiary.plans import loads, reports, snapshot, staging
+from apiary.plans import forecast, loads, reports, revisions, snapshot, staging
 from apiary.plans.facts import lookup_orphans
 from apiary.plans.questions import (
     pest_ranking,
@@ -27,7 +27,7 @@ from apiary.plans.views import observations_flat_view, observations_full_view, o
 from apiary.plans.warehouse import load_new_rows, refresh_from_feeds, replay_history, warehouse_quality_report
 from apiary.session import new_run_folder, use_utc
 from apiary.sources.storage import TableStore
-from apiary.sources.tables import FeedTables
+from apiary.sources.tables import FeedTables, read_table
 
 
 def _feeds(spark: SparkSession, tables_dir: str) -> FeedTables:
@@ -92,6 +92,27 @@ def new_survey_rows_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.new_survey_rows(feeds.survey_rows, feeds.landing_files)
 
 
+def late_sightings_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sighting file: kept lines, and how many are from years before the file arrived."""
+    feeds = _feeds(spark, tables_dir)
+    return loads.late_sightings(feeds.sighting_rows, feeds.landing_files)
+
+
+def repeated_file_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed or resent files that hold nothing beyond one earlier file of their feed."""
+    use_utc(spark)
+    both = lambda landed, resent: read_table(spark, tables_dir, landed).unionByName(read_table(spark, tables_dir, resent))
+    rows = loads.cleaned_file_rows(both("survey_rows", "resent_survey_rows"), both("sighting_rows", "resent_sighting_rows"))
+    stored = _store(spark, "file-rows").replace("file_rows", rows)
+    return loads.repeated_landings(stored, both("landing_files", "resent_files"))
+
+
+def merge_revised_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merges all landed sightings into a table with one valid record per sighting id."""
+    feeds = _feeds(spark, tables_dir)
+    return revisions.merge_revisions(_store(spark, "revisions"), feeds.sighting_rows, feeds.landing_files)
+
+
 def clean_censored_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct raw percentile text and the number it is read as."""
     return reports.censored_percentiles(_feeds(spark, tables_dir).survey_rows)
@@ -338,6 +359,23 @@ def monthly_bee_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.bee_sightings_by_month(_star(spark, tables_dir).staged_occurrences)
 
 
+def county_bee_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly sightings and individuals per state and county."""
+    return reports.county_trend(_star(spark, tables_dir).staged_occurrences)
+
+
+def pest_bee_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the level of each pest and virus goes with the bees sighted, over counties and years."""
+    star = _star(spark, tables_dir)
+    return reports.pest_correlation(star.samples, star.staged_occurrences)
+
+
+def predict_county_bees(spark: SparkSession, tables_dir: str, last_year: int = 2023) -> DataFrame:
+    """Sightings expected per county in the year after ``last_year``, and those known so far."""
+    star = _star(spark, tables_dir)
+    return forecast.predict_sightings(star.samples, star.staged_occurrences, last_year)
+
+
 def state_varroa_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.state_trend(_star(spark, tables_dir).samples)
 

@@ -88,3 +88,97 @@ def new_survey_rows(survey_rows: DataFrame, landing_files: DataFrame) -> DataFra
     stored = samples_from_lines(survey_rows.join(stored_files, "landing_file", "left_semi"))
     batch = samples_from_lines(survey_rows.join(stored_files, "landing_file", "left_anti"))
     return new_rows_only(batch, stored)
+
+
+def late_sightings(sighting_rows: DataFrame, landing_files: DataFrame) -> DataFrame:
+    """Per sighting file: kept lines, and those from years before the file arrived."""
+    kept = (
+        sighting_rows.filter(sighting_rejection().isNull())
+        .groupBy(F.col("landing_file").alias("file_name"), F.col("year").cast("int").alias("_year"))
+        .agg(F.count(F.lit(1)).alias("_lines"))
+    )
+    files = landing_files.filter(F.col("feed") == "gbif").select("file_name", F.year("arrived_at").alias("arrival_year"))
+    total = lambda lines: F.coalesce(F.sum(lines), F.lit(0).cast("long"))
+    return (
+        files.join(kept, "file_name", "left")
+        .groupBy("file_name", "arrival_year")
+        .agg(
+            total(F.col("_lines")).alias("kept"),
+            total(F.when(F.col("_year") < F.col("arrival_year"), F.col("_lines"))).alias("late"),
+        )
+    )
+
+
+def cleaned_file_rows(survey_rows: DataFrame, sighting_rows: DataFrame) -> DataFrame:
+    """The distinct cleaned rows of every file as (``feed``, ``file_name``, ``row``).
+
+    ``row`` is a digest of all cleaned columns, with NULLs equal.
+    """
+
+    def rows(lines: DataFrame, feed: str, rejection, columns) -> DataFrame:
+        typed = lines.filter(rejection.isNull()).select("landing_file", *columns)
+        # Adding zero turns -0.0 into 0.0, which compares equal but is written differently.
+        plain = [F.col(c) + 0 if t in ("float", "double") else F.col(c) for c, t in typed.dtypes if c != "landing_file"]
+        text = F.to_json(F.struct(*[c.alias(f"c{i}") for i, c in enumerate(plain)]))
+        return typed.select(F.lit(feed).alias("feed"), F.col("landing_file").alias("file_name"), F.md5(text).alias("row"))
+
+    return (
+        rows(survey_rows, "aphis", sample_rejection(), typed_sample_columns())
+        .unionByName(rows(sighting_rows, "gbif", sighting_rejection(), typed_occurrence_columns()))
+        .distinct()
+    )
+
+
+def repeated_landings(file_rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Files whose rows a single earlier file of the same feed already held.
+
+    ``file_rows`` comes from ``cleaned_file_rows``; ``files`` has ``file_name``, ``feed`` and
+    ``arrived_at``.  Files with the same rows form one group, led by the earliest of them.
+    A file that holds another's rows must hold its rarest row too, so only the groups with
+    that row are compared in full.
+    """
+    order = F.struct("arrived_at", "file_name")
+    known = file_rows.join(files.select("feed", "file_name", "arrived_at"), ["feed", "file_name"])
+    half = lambda start: F.conv(F.substring("row", start, 15), 16, 10).cast("decimal(38,0)")
+    contents = known.groupBy("feed", "file_name", "arrived_at").agg(
+        F.count(F.lit(1)).alias("distinct_rows"), F.sum(half(1)).alias("_a"), F.sum(half(17)).alias("_b")
+    )
+    content = ["feed", "distinct_rows", "_a", "_b"]
+    groups = contents.groupBy(*content).agg(F.min(order).alias("first"), F.max(order).alias("last"))
+    leaders = groups.select("feed", "distinct_rows", "first", "last", F.col("first.file_name").alias("file_name"))
+
+    rows = file_rows.join(leaders.select("feed", "file_name"), ["feed", "file_name"])
+    holders = rows.groupBy("feed", "row").agg(F.count(F.lit(1)).alias("_holders"))
+    rarest = (
+        rows.join(holders, ["feed", "row"])
+        .groupBy("feed", "file_name")
+        .agg(F.min(F.struct("_holders", "row")).alias("_rarest"))
+        .filter("_rarest._holders > 1")
+        .select("feed", "file_name", F.col("_rarest.row").alias("row"))
+    )
+    other = leaders.select("feed", F.col("file_name").alias("holder"), F.col("first").alias("_held_since"), F.col("distinct_rows").alias("_held"))
+    candidates = (
+        rarest.join(rows.withColumnRenamed("file_name", "holder"), ["feed", "row"])
+        .join(leaders, ["feed", "file_name"])
+        .join(other, ["feed", "holder"])
+        .filter("_held > distinct_rows and _held_since < last")
+        .select("feed", "file_name", "holder", "distinct_rows", "_held_since")
+    )
+    contained = (
+        candidates.join(rows, ["feed", "file_name"])
+        .join(rows.withColumnRenamed("file_name", "holder"), ["feed", "holder", "row"])
+        .groupBy("feed", "file_name", "holder", "distinct_rows", "_held_since")
+        .agg(F.count(F.lit(1)).alias("_shared"))
+        .filter("_shared = distinct_rows")
+        .groupBy("feed", "file_name")
+        .agg(F.min("_held_since").alias("_earliest"))
+    )
+    since = leaders.join(contained, ["feed", "file_name"], "left").select(
+        "feed", F.col("file_name").alias("_leader"), F.least("first", "_earliest").alias("_since")
+    )
+    return (
+        contents.join(groups.select(*content, F.col("first.file_name").alias("_leader")), content)
+        .join(since, ["feed", "_leader"])
+        .filter(F.col("_since") < order)
+        .select("file_name", "feed", "distinct_rows", F.col("_since.file_name").alias("repeats_file"))
+    )

@@ -139,3 +139,46 @@ def approx_varroa_quantiles(samples: DataFrame) -> DataFrame:
             F.col("_q")[1].cast("double").alias("p90"),
         )
     )
+
+
+def county_trend(staged: DataFrame) -> DataFrame:
+    """Sightings and individuals per state, county (both as written) and year of the feed."""
+    return staged.groupBy("stateProvince", "county", "year").agg(
+        F.count(F.lit(1)).alias("sightings"), F.sum("individualCount").alias("individuals")
+    )
+
+
+def pest_correlation(samples: DataFrame, staged: DataFrame) -> DataFrame:
+    """Pearson correlation of each pest's and virus's mean level with the bees sighted.
+
+    A pair is a state, county and year with a level and with sightings.  There is always
+    one row per pest or virus; the correlation is NULL with fewer than two pairs or when
+    one side never changes.  Both feeds are summed per place and year before they meet.
+    """
+    place = ["State", "County", "Year"]
+    levels = samples.groupBy(
+        state_name("state_code").alias("State"), F.col("sampling_county").alias("County"), F.col("sample_year").alias("Year")
+    ).agg(*[F.avg(column).alias(label) for label, column in domain.MEASURES])
+    bees = staged.groupBy(F.col("stateProvince").alias("State"), F.col("county").alias("County"), F.col("year").alias("Year")).agg(
+        F.sum("individualCount").cast("double").alias("_bees")
+    )
+    labels = [label for label, _ in domain.MEASURES]
+    pairs = (
+        levels.filter(F.col("State") != domain.UNKNOWN)
+        .join(bees, place)
+        .select("_bees", *[F.col(f"`{x}`") for x in labels])
+    )
+
+    def row(label: str):
+        level = F.col(f"`{label}`")
+        seen = F.when(level.isNotNull(), F.col("_bees"))
+        # corr() fails in ANSI mode when one side never changes.
+        correlation = F.try_divide(F.covar_pop(level, seen), F.stddev_pop(level) * F.stddev_pop(seen))
+        varies = (F.min(level) < F.max(level)) & (F.min(seen) < F.max(seen))
+        return F.struct(
+            F.lit(label).alias("pest_name"),
+            F.count(level).alias("pairs"),
+            F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))).alias("correlation"),
+        )
+
+    return pairs.agg(F.array(*[row(x) for x in labels]).alias("_rows")).select(F.inline("_rows"))

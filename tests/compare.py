@@ -8,7 +8,8 @@ from collections import Counter
 
 import duckdb
 
-FEED_TABLES = ("survey_rows", "sighting_rows", "landing_files", "organism_versions")
+FEED_TABLES = (
+    "survey_rows", "sighting_rows", "landing_files", "organism_versions", "resent_files", "resent_sighting_rows", "resent_survey_rows")
 
 
 def duckdb_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
