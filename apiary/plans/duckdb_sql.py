@@ -530,3 +530,9 @@ versions AS (
   FROM delivered GROUP BY {', '.join(domain.OCCURRENCE_COLUMNS)})
 SELECT {', '.join(domain.OCCURRENCE_COLUMNS)} FROM versions
 QUALIFY row_number() OVER (PARTITION BY gbifID ORDER BY first_delivery DESC) = 1"""
+
+SAVED_TABLES = _with_star(" UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows FROM {cte}"
+    for name, cte in {
+        "raw_samples": "samples", "raw_occurrences": "occ", "samples_long": "long", "occurrences": "occ", "dim_date": "dim_date",
+        "dim_location": "dim_location", "dim_organism": "organisms", "fact_observations": "fact"}.items()))

@@ -8,7 +8,10 @@ what they wrote, read back.  Read-only jobs return a lazy DataFrame.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from apiary import domain
 from apiary.operators.cleaning import quarantine_occurrences, quarantine_samples, survey_contract_violations
@@ -26,7 +29,7 @@ from apiary.plans.star import Star, build_star, materialized_in
 from apiary.plans.views import observations_flat_view, observations_full_view, observations_limited_view
 from apiary.plans.warehouse import load_new_rows, refresh_from_feeds, replay_history, warehouse_quality_report
 from apiary.session import new_run_folder, use_utc
-from apiary.sources.storage import TableStore
+from apiary.sources.storage import NamedTables, TableStore
 from apiary.sources.tables import FeedTables, read_table
 
 
@@ -224,6 +227,25 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables["fact_observations"]
 
 
+#: The tables of a refreshed warehouse.
+WAREHOUSE_TABLES = (
+    "raw_samples", "raw_occurrences", "samples_long", "occurrences", "dim_date", "dim_location", "dim_organism", "fact_observations")
+
+
+def save_warehouse_tables(spark: SparkSession, tables_dir: str, database: str = "apiary") -> DataFrame:
+    """Refreshes the warehouse into named tables of a database; returns the rows that a new
+    session finds under each name."""
+    store = NamedTables(spark, database)
+    try:
+        refresh_from_feeds(store, _feeds(spark, tables_dir))
+        store.publish()
+    finally:
+        store.discard()
+    later = spark.newSession()
+    counts = [later.table(f"{database}.{name}").agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows")) for name in WAREHOUSE_TABLES]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def answer_top_virus_counties_from_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From the raw feeds alone, with a fresh organism dimension: the 2024 virus question."""
     star = _star(spark, tables_dir, organism_state=dims.empty_organisms(spark))

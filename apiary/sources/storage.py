@@ -4,7 +4,10 @@ Derived tables are never overwritten in place.  A replacement is written to a ne
 version folder; readers take the newest version whose write committed (``_SUCCESS``),
 so a failed or half-written replacement is never seen and a plan may read the table it
 replaces.  After each write the table is also registered as a temporary view under its
-name, so ``spark.table(name)`` and SQL see the current version.
+name, so ``spark.table(name)`` and SQL see the current version.  A store keeps the last two
+versions that it wrote of each table and removes its older ones.
+
+``NamedTables`` keeps tables in the catalog instead, for sessions that know only their names.
 """
 
 from __future__ import annotations
@@ -12,21 +15,26 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
+from apiary.sources.files import file_system
+
+
+#: Asks every committer for the ``_SUCCESS`` file, whatever the cluster's default.
+MARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+KEPT_VERSIONS = 2
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, list[str]] = {}
 
     # -- file system -------------------------------------------------------
     def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs, p
+        return file_system(self.spark, path)
 
     def _exists(self, path: str) -> bool:
         fs, p = self._fs_path(path)
@@ -67,7 +75,7 @@ class TableStore:
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Appends rows to a raw table (files are added; nothing is rewritten)."""
         path = f"{self.root}/{name}/data"
-        df.write.mode("append").parquet(path)
+        df.write.mode("append").options(**MARKED).parquet(path)
         out = self.spark.read.parquet(path)
         out.createOrReplaceTempView(name)
         return out
@@ -76,10 +84,68 @@ class TableStore:
         """Writes a new version of a derived table and points readers at it."""
         version = f"v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{version}"
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").options(**MARKED)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         out = self.spark.read.parquet(path)
         out.createOrReplaceTempView(name)
+        own = self._written.setdefault(name, [])
+        own.append(path)
+        while len(own) > KEPT_VERSIONS:
+            fs, old = self._fs_path(own.pop(0))
+            fs.delete(old, True)
         return out
+
+
+class NamedTables(TableStore):
+    """Tables of a catalog database, written in one run and then published together.
+
+    Until ``publish``, readers of the database see the tables of the run before.  A published
+    table takes the place of the one with its name, whose data the catalog removes.
+    """
+
+    def __init__(self, spark: SparkSession, database: str):
+        self.spark, self.database, self.run = spark, database, uuid.uuid4().hex[:12]
+        self.tables: list[str] = []
+        if not spark.catalog.databaseExists(database):
+            folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{folder}/{database}-{self.run}.db'")
+
+    def _own(self, name: str) -> str:
+        return f"`{self.database}`.`{name}__{self.run}`"
+
+    def location(self, name: str) -> str | None:
+        return self._own(name) if name in self.tables else None
+
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
+        if name in self.tables:
+            return self.spark.table(self._own(name))
+        return None if schema is None else self.spark.createDataFrame([], schema)
+
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        return self._write(name, df.write.mode("append"))
+
+    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Writes a table of this run; each can be written once."""
+        writer = df.write.mode("errorifexists")
+        return self._write(name, writer.partitionBy(*partition_by) if partition_by else writer)
+
+    def _write(self, name: str, writer: DataFrameWriter) -> DataFrame:
+        writer.format("parquet").saveAsTable(self._own(name))
+        if name not in self.tables:
+            self.tables.append(name)
+        return self.spark.table(self._own(name))
+
+    def publish(self) -> None:
+        """Gives every table of this run its plain name."""
+        while self.tables:
+            name = self.tables[-1]
+            self.spark.sql(f"DROP TABLE IF EXISTS `{self.database}`.`{name}`")
+            self.spark.sql(f"ALTER TABLE {self._own(name)} RENAME TO `{self.database}`.`{name}`")
+            self.tables.pop()
+
+    def discard(self) -> None:
+        """Drops the tables of this run that were not published."""
+        while self.tables:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._own(self.tables.pop())}")
