@@ -129,9 +129,6 @@ def location_places(dim: DataFrame) -> DataFrame:
 # Organism (slowly changing, type 2)
 # ---------------------------------------------------------------------------
 
-#: Run time stamped on new organism versions by the batch refresh; fixed so reruns repeat.
-RUN_AS_OF = dt.datetime(2026, 1, 1, 0, 0, 0)
-
 TRACKED = ("Type", "ScientificName", "Unit")
 
 

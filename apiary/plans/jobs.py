@@ -8,6 +8,7 @@ what they wrote, read back.  Read-only jobs return a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,9 @@ from apiary.session import new_run_folder, use_utc
 from apiary.sources.storage import NamedTables, TableStore
 from apiary.sources.tables import FeedTables, read_table
 
+#: Run time of these jobs.  They start from the same tables each time, so a fixed one makes reruns repeat.
+RUN_AS_OF = dt.datetime(2026, 1, 1)
+
 
 def _feeds(spark: SparkSession, tables_dir: str) -> FeedTables:
     use_utc(spark)
@@ -40,7 +44,7 @@ def _feeds(spark: SparkSession, tables_dir: str) -> FeedTables:
 
 def _star(spark: SparkSession, tables_dir: str, **options) -> Star:
     """The star of one run, its shared models written once to a fresh run folder."""
-    return build_star(_feeds(spark, tables_dir), keep=materialized_in(_store(spark, "star")), **options)
+    return build_star(_feeds(spark, tables_dir), RUN_AS_OF, keep=materialized_in(_store(spark, "star")), **options)
 
 
 def _store(spark: SparkSession, label: str) -> TableStore:
@@ -183,7 +187,7 @@ def list_organism_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 def detect_organism_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Organisms whose source description is new or differs from the current version."""
     feeds = _feeds(spark, tables_dir)
-    return dims.detect_changes(dims.organism_source(build_star(feeds).organism_members), feeds.organism_versions)
+    return dims.detect_changes(dims.organism_source(build_star(feeds, RUN_AS_OF).organism_members), feeds.organism_versions)
 
 
 def _merged(spark: SparkSession, tables_dir: str, history: str) -> DataFrame:
@@ -223,7 +227,7 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns the fact as written.
     """
     feeds = _feeds(spark, tables_dir)
-    tables = refresh_from_feeds(_store(spark, "warehouse"), feeds)
+    tables = refresh_from_feeds(_store(spark, "warehouse"), feeds, RUN_AS_OF)
     return tables["fact_observations"]
 
 
@@ -237,7 +241,7 @@ def save_warehouse_tables(spark: SparkSession, tables_dir: str, database: str =
     session finds under each name."""
     store = NamedTables(spark, database)
     try:
-        refresh_from_feeds(store, _feeds(spark, tables_dir))
+        refresh_from_feeds(store, _feeds(spark, tables_dir), RUN_AS_OF)
         store.publish()
     finally:
         store.discard()

@@ -94,13 +94,14 @@ def materialized_in(store: TableStore) -> Callable[[DataFrame], DataFrame]:
 
 def build_star(
     feeds: FeedTables,
-    as_of=dims.RUN_AS_OF,
+    as_of: dt.datetime,
     organism_state: DataFrame | None = None,
     history: str = "full",
     keep: Callable[[DataFrame], DataFrame] = lazy,
 ) -> Star:
     """The models of one warehouse run.
 
+    ``as_of`` dates the organism versions that the run opens or closes.
     ``organism_state`` is the organism dimension before the run; by default the
     project's ``organism_versions``.  With ``keep=lazy`` every model stays a plan for the
     caller to run; ``materialized_in`` writes the shared ones once.

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from apiary import domain
 from apiary.sources.tables import FeedTables
 
+#: The run time of test runs.
+NOW = dt.datetime(2025, 1, 1)
+
 SURVEY_LINE = T.StructType(
     [T.StructField("landing_file", T.StringType()), T.StructField("line_no", T.IntegerType())]
     + [T.StructField(c, T.StringType()) for c in domain.SURVEY_TEXT_COLUMNS]

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from apiary.plans import jobs
 from apiary.plans.star import build_star
 from apiary.sources.tables import FeedTables
+from tests.rows import NOW
 
 
 def test_distinct_points_within_five_percent(spark, data_root):
     path = os.path.join(data_root, "sf0.01")
     approx = jobs.approx_distinct_points_per_county(spark, path)
-    staged = build_star(FeedTables.load(spark, path)).staged_occurrences
+    staged = build_star(FeedTables.load(spark, path), NOW).staged_occurrences
     exact = staged.groupBy("stateProvince", "county").agg(
         F.countDistinct("decimalLatitude", "decimalLongitude").alias("exact")
     )
@@ -26,7 +27,7 @@ def test_distinct_points_within_five_percent(spark, data_root):
 def test_varroa_quantiles_within_one_percent_of_rank(spark, data_root):
     path = os.path.join(data_root, "sf0.01")
     approx = {r.State: r for r in jobs.approx_varroa_quantiles_by_state(spark, path).collect()}
-    samples = build_star(FeedTables.load(spark, path)).samples
+    samples = build_star(FeedTables.load(spark, path), NOW).samples
     from apiary.functions import state_name
 
     values = {}

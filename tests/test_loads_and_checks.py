@@ -10,7 +10,7 @@ from apiary.operators.relational import new_rows_only, replace_by_key
 from apiary.plans.warehouse import refresh, warehouse_quality_report
 from apiary.sources.storage import TableStore
 from apiary.session import new_run_folder
-from tests.rows import sample, sighting, sightings, survey
+from tests.rows import NOW, sample, sighting, sightings, survey
 
 
 def test_new_rows_only_compares_nulls_as_equal(spark):
@@ -30,8 +30,8 @@ def test_refresh_twice_equals_once(spark):
     g = sightings(spark, [sighting(1, "2024-01-05", "3", "Alabama", "Lee", "30.5", "-85.5")])
     state = spark.createDataFrame([], domain.ORGANISM_SCHEMA)
     store = TableStore(spark, new_run_folder(spark, "test-refresh"))
-    first = {k: sorted(map(tuple, v.collect())) for k, v in refresh(store, s, g, state).items()}
-    second = {k: sorted(map(tuple, v.collect())) for k, v in refresh(store, s, g, state).items()}
+    first = {k: sorted(map(tuple, v.collect())) for k, v in refresh(store, s, g, state, NOW).items()}
+    second = {k: sorted(map(tuple, v.collect())) for k, v in refresh(store, s, g, state, NOW).items()}
     assert first == second
     # Lee has two location keys (the survey place and the sighting place, whose continent
     # is spelled differently), so the twelve measures of the sample appear twice.

@@ -7,6 +7,7 @@ from apiary.plans.questions import top_virus_counties_from_star
 from apiary.plans.star import build_star
 from apiary.plans import jobs
 from apiary.sources.tables import FeedTables
+from tests.rows import NOW
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -16,7 +17,7 @@ def _plan(df):
 
 
 def test_question_plan_stays_in_the_jvm(spark, data_root):
-    star = build_star(FeedTables.load(spark, os.path.join(data_root, "sf0.001")))
+    star = build_star(FeedTables.load(spark, os.path.join(data_root, "sf0.001")), NOW)
     plan = _plan(top_virus_counties_from_star(star))
     for op in FORBIDDEN:
         assert op not in plan
@@ -24,7 +25,7 @@ def test_question_plan_stays_in_the_jvm(spark, data_root):
 
 
 def test_scans_read_only_needed_columns(spark, data_root):
-    star = build_star(FeedTables.load(spark, os.path.join(data_root, "sf0.001")))
+    star = build_star(FeedTables.load(spark, os.path.join(data_root, "sf0.001")), NOW)
     plan = _plan(star.fact)
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert schemas

@@ -13,7 +13,7 @@ from apiary.plans.questions import _fact_pairs, pest_ranking, scorecard, top_vir
 from apiary.plans.star import build_star
 from apiary.plans.views import observations_flat_view, observations_full_view, observations_limited_view
 from apiary.operators.quality import check_unique
-from tests.rows import feeds, sample, sighting, sightings, survey
+from tests.rows import NOW, feeds, sample, sighting, sightings, survey
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +44,7 @@ def star(spark):
             sighting(9, "2024-07-01", "1", "California", "Kern", "35.25", "-119", species="Apis cerana"),
         ],
     )
-    return build_star(feeds(spark, s, g))
+    return build_star(feeds(spark, s, g), NOW)
 
 
 def test_counts(star):
@@ -97,7 +97,7 @@ def test_one_repeated_location_key(star):
 def test_float_measures_widen_exactly(spark):
     s = survey(spark, [sample("2024", "1", "January", "AL", "Lee", "1.24", "0")])
     g = sightings(spark, [sighting(1, "2024-01-05", "1", "Alabama", "Lee", "30", "-85")])
-    star = build_star(feeds(spark, s, g))
+    star = build_star(feeds(spark, s, g), NOW)
     values = {r[0] for r in star.fact.select("Occurrence").collect()}
     assert 1.2400000095367432 in values
 
@@ -112,7 +112,7 @@ def test_questions_add_up_the_fact(spark, star):
         sighting(1, "2024-05-03", "10", "X", "Y-Z", "32.5", "-85.25"),
         sighting(2, "2024-05-03", "4", "X-Y", "Z", "32.75", "-85.5"),
     ])
-    clash = build_star(feeds(spark, s, g))
+    clash = build_star(feeds(spark, s, g), NOW)
     shared = clash.dim_location.filter("State like 'X%'").select("LocationKey").distinct().collect()
     assert len(shared) == 1
     varroa = clash.organisms.filter("Name = 'Varroa'").select("OrganismKey")
@@ -130,6 +130,6 @@ def test_questions_add_up_the_fact(spark, star):
 def test_a_job_builds_only_the_models_it_needs(spark):
     kept = []
     s = survey(spark, [sample("2024", "1", "January", "AL", "Lee", "1.24", "0")])
-    star = build_star(feeds(spark, s, None), keep=lambda df: kept.append(df) or df)
+    star = build_star(feeds(spark, s, None), NOW, keep=lambda df: kept.append(df) or df)
     assert star.samples_long.count() == 12
     assert len(kept) == 1
