@@ -96,11 +96,16 @@ def known_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def tested_runs(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int, int, int]]:
-    """Runs outside known spans that passed the randomness tests: start, end, band, step."""
-    out = []
+    """Runs outside known spans that passed the randomness tests: start, end, band, step.
+
+    Runs and known spans are walked side by side, so a long text full of keys takes linear time.
+    """
+    out, spans, i, known_to = [], sorted(known), 0, 0
     for m in RUN.finditer(text):
         a, b = m.span()
-        if (step := randomness_step(m[0])) is not None and not any(s < b and a < e for s, e, _ in known):
+        while i < len(spans) and spans[i][0] < b:
+            known_to, i = max(known_to, spans[i][1]), i + 1
+        if known_to <= a and (step := randomness_step(m[0])) is not None:
             out.append((a, b, sum(b - a >= x for x in BANDS) - 1, step))
     return out
 
