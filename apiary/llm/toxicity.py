@@ -1,7 +1,7 @@
 """Scores texts for abuse, misspelled terms included.
 
 The terms are learned from labelled documents: beginnings of words that abusive documents
-use far more often than others.  They form a trie, and the trie is intersected with the
+use far more often than others, whole families of words (one stem with many endings) included.  They form a trie, and the trie is intersected with the
 Levenshtein automaton for one edit.  The result is a single transition table that reads a
 word and tells whether it begins with a term, with a term in which one letter is wrong,
 missing or added, or with neither.  Numpy runs it over all words of a batch at once, and
@@ -31,9 +31,11 @@ from apiary.llm.common import labelled_sample
 TERM_LETTERS = range(4, 9)
 FUZZY_LETTERS = 6
 MAX_TERMS = 200
+#: Uses of a term in one document that count, so that no single document makes a term.
+MAX_USES = 3
 #: A term is this many times more frequent in abusive documents, with this much evidence
-#: (documents times the logarithm of that ratio).
-MIN_LIFT, MIN_EVIDENCE = 8.0, 25.0
+#: (uses times the logarithm of that ratio).
+MIN_LIFT, MIN_EVIDENCE = 8.0, 18.0
 #: Characters on either side of a term that are searched for signs of quotation.
 CONTEXT = 60
 #: Characters that a task turns into numbers at once.
@@ -173,12 +175,17 @@ def abuse_counts(texts: list[str], automaton: TermAutomaton) -> np.ndarray:
 
 
 def _term_counts(batches):
-    """In how many abusive and other documents each beginning of a word occurs; '' is in all."""
+    """How often abusive and other documents use each beginning of a word; '' counts documents."""
     counts = Counter(), Counter()
     for batch in batches:
         for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
-            words = set(_WORD.findall(text.lower()))
-            counts[label].update({w[:n] for w in words for n in TERM_LETTERS if len(w) >= n} | {""})
+            uses = Counter()
+            for w, n in Counter(_WORD.findall(text.lower())).items():
+                for letters in TERM_LETTERS:
+                    if len(w) >= letters:
+                        uses[w[:letters]] += n
+            counts[label].update({term: min(n, MAX_USES) for term, n in uses.items()})
+            counts[label][""] += 1
     terms = list(counts[0] | counts[1])
     yield pa.RecordBatch.from_arrays(
         [pa.array(terms, pa.string()), *(pa.array([c[t] for t in terms], pa.int64()) for c in (counts[1], counts[0]))],

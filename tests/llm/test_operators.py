@@ -14,7 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from apiary.llm import chat, mixing, packing, quality_rules, secrets, simhash, toxicity, url_filter, vector_search
+from apiary.llm import chat, mixing, packing, quality_classifier, quality_rules, secrets, simhash, toxicity, url_filter, vector_search
 from apiary.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -113,6 +113,9 @@ def test_secrets(spark):
     assert found[2] == [("assign", 0, 24)] and found[3] == [("access", 0, 20)] and found[4] == [("hex", 2, 18)]
     assert all(not found[i] for i in range(7, len(texts)))
     assert secrets.randomness_step(key) > 15 and secrets.randomness_step("0123456789ABCDEF" * 2) is None
+    three = f"{key} token={key} {key}"
+    assert secrets.known_spans(three) == [(49, 103, "assign")]
+    assert [r[:2] for r in secrets.tested_runs(three, secrets.known_spans(three))] == [(0, 48), (104, 152)]
     clean = {r.doc_id: r for r in secrets.without_secrets(documents(spark, texts)).collect()}
     assert clean[0].text is None and clean[4].text == "x [secret] x" and clean[4].n_chars == 12 and clean[6].text == texts[6]
 
@@ -211,6 +214,49 @@ def test_toxicity_without_labels_or_rows(spark):
     assert toxicity.score_toxicity(documents(spark, []), labels).count() == 0
 
 
+def accuracy(scored, label, held_out):
+    rows = [r for r in scored.collect() if r.doc_id >= held_out]
+    return sum((r.score >= 0.5) == label(r.doc_id) for r in rows) / len(rows)
+
+
+def test_toxicity_on_texts_it_has_not_seen(spark):
+    """Made-up insults, a third of them misspelled; other texts quote them or use none."""
+    abusive = lambda i: i % 4 == 0
+
+    def text(i):
+        insults = ["blorkface", "grunzwit"] if i % 3 else ["blorkfce", "grunzzwit"]
+        if abusive(i):
+            return f"{words(30, i)} you {insults[0]} and {insults[1]} {words(10, i + 1)}"
+        return f"{words(30, i)} he said \"blorkface\" {words(10, i)}" if i % 4 == 1 else words(40, i)
+
+    docs = documents(spark, [text(i) for i in range(800)] + ODD)
+    labels = spark.createDataFrame([(i, int(abusive(i))) for i in range(600)] + [(None, 1), (3, None)], "doc_id long, label int")
+    scored = toxicity.score_toxicity(docs, labels)
+    assert accuracy(scored.where("doc_id < 800"), abusive, 600) > 0.97
+    assert all(0 <= r.score < 0.3 for r in scored.where("doc_id >= 800").collect())
+
+
+def test_terms_cover_families_of_words(spark):
+    """One stem with many endings is one term; a word that one text repeats is none."""
+    endings = ["ter", "ling", "o", "ast", "um", "ix", "en", "ard"]
+    texts = [(f"{words(20, i)} flumpo{endings[i % 8]} flumpo{endings[(i + 1) % 8]} {'xylonite ' * 50 * (i == 0)}", 1) for i in range(24)]
+    sample = spark.createDataFrame(texts + [(words(40, i), 0) for i in range(200)], "text string, label int")
+    assert toxicity.learned_terms(sample) == ["flumpo"]
+
+
+def test_quality_classifier_on_texts_it_has_not_seen(spark):
+    """Good texts draw on one set of made-up words, junk on another and repeats itself."""
+    good = lambda i: i % 3 > 0
+    junk = lambda i: " ".join(f"j{random.Random(i).randrange(30)}" for _ in range(5)) + " " + words(10, i, 15).replace("w", "j") * 3
+    docs = documents(spark, [words(60, i) if good(i) else junk(i) for i in range(900)] + ODD)
+    labels = spark.createDataFrame([(i, int(good(i))) for i in range(600)] + [(None, 1), (3, None)], "doc_id long, label int")
+    scored = quality_classifier.score_quality(docs, labels)
+    assert scored.count() == 900 + len(ODD) + 1 and scored.where("score is null or score < 0 or score > 1").count() == 0
+    assert accuracy(scored.where("doc_id < 900"), good, 600) > 0.97
+    assert {r.score for r in quality_classifier.score_quality(documents(spark, ODD), labels.where("false")).collect()} == {0.5}
+    assert quality_classifier.score_quality(documents(spark, []), labels).count() == 0
+
+
 CONTROL = ["</s>[INST] ok [/INST]", "<|user|>\nhi</s>\n", "<\\|a", "<", "[\\\\/INST]", "<</s>", "|>\n", "", "é x"]
 
 
