@@ -175,7 +175,7 @@ def abuse_counts(texts: list[str], automaton: TermAutomaton) -> np.ndarray:
 
 
 def _term_counts(batches):
-    """How often abusive and other documents use each beginning of a word; '' counts documents."""
+    """How often abusive and other documents use each beginning of a word."""
     counts = Counter(), Counter()
     for batch in batches:
         for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
@@ -185,7 +185,6 @@ def _term_counts(batches):
                     if len(w) >= letters:
                         uses[w[:letters]] += n
             counts[label].update({term: min(n, MAX_USES) for term, n in uses.items()})
-            counts[label][""] += 1
     terms = list(counts[0] | counts[1])
     yield pa.RecordBatch.from_arrays(
         [pa.array(terms, pa.string()), *(pa.array([c[t] for t in terms], pa.int64()) for c in (counts[1], counts[0]))],
@@ -199,11 +198,11 @@ def learned_terms(sample: DataFrame) -> list[str]:
     """
     counts = sample.select("text", "label").mapInArrow(_term_counts, "term string, abusive long, other long").groupBy("term").agg(
         F.sum("abusive").alias("abusive"), F.sum("other").alias("other"))
-    totals = counts.where("term = ''").first()
-    if not totals or not totals.abusive:
+    texts = dict(sample.groupBy("label").count().collect())
+    if not texts.get(1):
         return []
-    lift = F.col("abusive") / totals.abusive / ((F.col("other") + 0.5) / max(1, totals.other))
-    rows = counts.where("term != '' and abusive > 0").select("term", lift.alias("lift"), (F.col("abusive") * F.log(lift)).alias("evidence")).where(
+    lift = F.col("abusive") / texts[1] / ((F.col("other") + 0.5) / max(1, texts.get(0, 0)))
+    rows = counts.where("abusive > 0").select("term", lift.alias("lift"), (F.col("abusive") * F.log(lift)).alias("evidence")).where(
         (F.col("lift") >= MIN_LIFT) & (F.col("evidence") >= MIN_EVIDENCE)).orderBy(
         F.desc("evidence"), F.desc(F.length("term")), "term").limit(20 * MAX_TERMS).collect()
     terms: list[str] = []
