@@ -8,11 +8,12 @@ inferred from its characters, and its characters become numbers in that alphabet
 * a runs test (above or below the middle of the alphabet),
 * a test of the correlation between neighbouring characters.
 
-A run that fails one of them is not random.  For the others, the p-value says how likely
-ordinary writing of that length would use the alphabet as evenly.  Writing repeats letters,
-so the same evenness is stronger evidence in a longer run.  Within each band of lengths,
-the Benjamini-Hochberg rule over all runs of the corpus picks the cutoff that limits the
-share of false discoveries.
+A run that fails one of them is not random.  For the others, the p-value compares the run
+with ordinary writing: how often one character follows another is counted in all words of
+the corpus that are too short to be tested.  The chance that such writing is t times less
+likely than a random string is at most 1 in t, whatever its length, so t gives the p-value.
+Within each band of lengths, the Benjamini-Hochberg rule over all runs of the corpus picks
+the cutoff that limits the share of false discoveries.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,9 +47,13 @@ _CODES = np.full((len(ALPHABETS), 128), -1, np.int64)
 for _i, _alphabet in enumerate(ALPHABETS):
     _CODES[_i, [ord(c) for c in _alphabet]] = range(len(_alphabet))
 
-#: Chance that two letters of ordinary writing are equal, and that three are; for digits in
-#: ordinary numbers both are higher.
-LETTERS_EQUAL, DIGITS_EQUAL = (0.067, 0.0064), (0.13, 0.025)
+#: Folded characters: 0 is outside a run, 1 a separator, then digits, and letters without their case.
+_FOLDED = np.zeros(256, np.uint8)
+_FOLDED[[ord(c) for c in "+/_=-"]] = 1
+for _letters in (_DIGITS + _LOWER, _DIGITS + _UPPER):
+    _FOLDED[[ord(c) for c in _letters]] = range(2, 38)
+#: Identifiers join words: share of places where another word may begin, and where the case changes.
+JOINED, CASE_CHANGES = 0.1, 0.2
 #: Shortest run of each band of lengths.
 BANDS = (16, 24, 32, 48, 96)
 #: A run is not random if a randomness test is this unlikely or more.
@@ -60,7 +66,42 @@ def _upper_tail(z: float) -> float:
     return 0.5 * math.erfc(z / math.sqrt(2))
 
 
-def randomness_step(run: str) -> int | None:
+def _pair_counts(batches):
+    """Per partition: how often each folded character follows another in words too short to be tested."""
+    counts = np.zeros(38 * 38, np.int64)
+    for batch in batches:
+        for text in batch.column("text").to_pylist():
+            x = _FOLDED[np.frombuffer(f" {text} ".encode("ascii", "replace"), np.uint8)]
+            gaps = np.flatnonzero(x == 0)
+            for i in np.flatnonzero(np.diff(gaps) > BANDS[0]).tolist():
+                x[gaps[i] : gaps[i + 1]] = 0
+            counts += np.bincount(x[:-1] * np.int64(38) + x[1:], minlength=38 * 38)
+    pairs = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts[pairs])], names=["pair", "n"])
+
+
+def ordinary_writing(docs: DataFrame) -> np.ndarray:
+    """Decimal logarithms of the chance that ordinary writing goes on with a character (column)
+    after another one (row; 0 at the start), by ASCII code.  Separators are not rated (nan)."""
+    rows = docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(_pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect()
+    counts = np.zeros(38 * 38)
+    for pair, n in rows:
+        counts[pair] = n
+    counts = counts.reshape(38, 38)[:, 2:]
+    begins = counts[:2].sum(axis=0) + 1
+    begins /= begins.sum()
+    follows = (counts + 36 * begins) / (counts.sum(axis=1, keepdims=True) + 36)
+    follows = (1 - JOINED) * follows + JOINED * begins
+    follows[:2] = begins
+    code = np.arange(128)
+    folded, upper = _FOLDED[:128].astype(int), (code >= ord("A")) & (code <= ord("Z"))
+    letter = folded >= 12
+    chance = np.where(folded >= 2, follows[folded][:, folded - 2], np.nan)
+    case = np.where(upper[:, None] == upper, 1 - CASE_CHANGES, CASE_CHANGES)
+    return np.log10(chance * np.where(letter, np.where(letter[:, None], case, 0.5), 1))
+
+
+def randomness_step(run: str, ordinary: np.ndarray) -> int | None:
     """The evidence that a run is random: its p-value against ordinary writing, as -10 log10 p.
 
     None if a test finds it not random, or if it is a word: letters of one case, apart from
@@ -80,11 +121,10 @@ def randomness_step(run: str) -> int | None:
     serial = float((centred[1:] * centred[:-1]).sum()) / ((k * k - 1) / 12 * math.sqrt(n - 1))
     if min(uneven, 2 * _upper_tail(abs(runs)), 2 * _upper_tail(abs(serial))) < NOT_RANDOM:
         return None
-    two, three = DIGITS_EQUAL if k <= 16 else LETTERS_EQUAL
-    pairs = n * (n - 1) / 2
-    sd = 2 * k / n * math.sqrt(pairs * two * (1 - two) + 2 * pairs * (n - 2) * (three - two * two))
-    p = _upper_tail((k * (1 + (n - 1) * two) - n - chi) / sd)
-    return LAST_STEP if p <= 10 ** (-LAST_STEP / 10) else int(-10 * math.log10(p))
+    chances = ordinary[np.append(0, raw[:-1]), raw]
+    rated = ~np.isnan(chances)
+    evidence = -math.log10(min(k, 62)) * rated.sum() - chances[rated].sum()
+    return min(LAST_STEP, max(0, int(10 * evidence)))
 
 
 def known_spans(text: str) -> list[tuple[int, int, str]]:
@@ -95,7 +135,7 @@ def known_spans(text: str) -> list[tuple[int, int, str]]:
     return spans + [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
 
 
-def tested_runs(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int, int, int]]:
+def tested_runs(text: str, known: list[tuple[int, int, str]], ordinary: np.ndarray) -> list[tuple[int, int, int, int]]:
     """Runs outside known spans that passed the randomness tests: start, end, band, step.
 
     Runs and known spans are walked side by side, so a long text full of keys takes linear time.
@@ -105,12 +145,12 @@ def tested_runs(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int,
         a, b = m.span()
         while i < len(spans) and spans[i][0] < b:
             known_to, i = max(known_to, spans[i][1]), i + 1
-        if known_to <= a and (step := randomness_step(m[0])) is not None:
+        if known_to <= a and (step := randomness_step(m[0], ordinary)) is not None:
             out.append((a, b, sum(b - a >= x for x in BANDS) - 1, step))
     return out
 
 
-def discovery_cutoffs(docs: DataFrame, false_share: float = 0.01) -> list[int]:
+def discovery_cutoffs(docs: DataFrame, ordinary: np.ndarray, false_share: float = 0.01) -> list[int]:
     """For each band of lengths, the least step that counts as a secret.
 
     Benjamini-Hochberg over every run of the corpus, on counts by band and step (at most a
@@ -119,7 +159,7 @@ def discovery_cutoffs(docs: DataFrame, false_share: float = 0.01) -> list[int]:
 
     @F.pandas_udf("array<int>")
     def steps(texts: pd.Series) -> pd.Series:
-        return pd.Series([[band * 1000 + step for _, _, band, step in tested_runs(x, known_spans(x))] for x in texts])
+        return pd.Series([[band * 1000 + step for _, _, band, step in tested_runs(x, known_spans(x), ordinary)] for x in texts])
 
     counts = np.zeros((len(BANDS), LAST_STEP + 1))
     cells = docs.select(F.explode(steps(F.coalesce("text", F.lit("")))).alias("cell")).groupBy("cell").count()
@@ -133,9 +173,9 @@ def discovery_cutoffs(docs: DataFrame, false_share: float = 0.01) -> list[int]:
     return cutoffs
 
 
-def secret_spans(text: str, cutoffs: list[int]) -> list[tuple[int, int, str]]:
+def secret_spans(text: str, cutoffs: list[int], ordinary: np.ndarray) -> list[tuple[int, int, str]]:
     known = known_spans(text)
-    spans = known + [(a, b, "random") for a, b, band, step in tested_runs(text, known) if step >= cutoffs[band]]
+    spans = known + [(a, b, "random") for a, b, band, step in tested_runs(text, known, ordinary) if step >= cutoffs[band]]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
@@ -146,11 +186,12 @@ def find_secrets(docs: DataFrame, false_share: float = 0.01) -> DataFrame:
     replaced.  Null and empty texts have no secrets.  Repeated rows all stay.  An empty
     table gives an empty result.
     """
-    cutoffs = discovery_cutoffs(docs, false_share)
+    ordinary = ordinary_writing(docs)
+    cutoffs = discovery_cutoffs(docs, ordinary, false_share)
 
     @F.pandas_udf("array<struct<kind: string, start: long, end: long>>")
     def spans(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"kind": k, "start": a, "end": b} for a, b, k in secret_spans(x, cutoffs)] for x in texts])
+        return pd.Series([[{"kind": k, "start": a, "end": b} for a, b, k in secret_spans(x, cutoffs, ordinary)] for x in texts])
 
     return docs.withColumn("secrets", spans(F.coalesce("text", F.lit(""))))
 
@@ -170,11 +211,12 @@ def without_secrets(docs: DataFrame, false_share: float = 0.01, mark: str = "[se
 
     Null texts stay null, and texts without secrets stay as they are.
     """
-    cutoffs = discovery_cutoffs(docs, false_share)
+    ordinary = ordinary_writing(docs)
+    cutoffs = discovery_cutoffs(docs, ordinary, false_share)
 
     @F.pandas_udf("string")
     def clean(texts: pd.Series) -> pd.Series:
-        return pd.Series([x and redact(x, secret_spans(x, cutoffs), mark) for x in texts], dtype=object)
+        return pd.Series([x and redact(x, secret_spans(x, cutoffs, ordinary), mark) for x in texts], dtype=object)
 
     cleaned = docs.withColumn("_clean", clean("text"))
     if "n_chars" in docs.columns:

@@ -112,14 +112,31 @@ def test_secrets(spark):
     assert found[0] == found[1] == found[6] == []
     assert found[2] == [("assign", 0, 24)] and found[3] == [("access", 0, 20)] and found[4] == [("hex", 2, 18)]
     assert all(not found[i] for i in range(7, len(texts)))
-    assert secrets.randomness_step(key) > 15 and secrets.randomness_step("0123456789ABCDEF" * 2) is None
+    ordinary = secrets.ordinary_writing(documents(spark, texts))
+    assert secrets.randomness_step(key, ordinary) > 15 and secrets.randomness_step("0123456789ABCDEF" * 2, ordinary) is None
     three = f"{key} token={key} {key}"
     assert secrets.known_spans(three) == [(49, 103, "assign")]
-    assert [r[:2] for r in secrets.tested_runs(three, secrets.known_spans(three))] == [(0, 48), (104, 152)]
+    assert [r[:2] for r in secrets.tested_runs(three, secrets.known_spans(three), ordinary)] == [(0, 48), (104, 152)]
     clean = {r.doc_id: r for r in secrets.without_secrets(documents(spark, texts)).collect()}
     assert clean[0].text is None and clean[4].text == "x [secret] x" and clean[4].n_chars == 12 and clean[6].text == texts[6]
 
 
+def test_short_random_keys_among_identifiers(spark):
+    """Made-up keys of usual lengths, one among many ordinary long names, are found, and no name is."""
+    rng = random.Random(3)
+    plain = ("the account manager should read every customer order before sending another payment report to our "
+             "server because user names and file paths change with each version of the public service index").split()
+    joins = [lambda w: "_".join(w), lambda w: "-".join(w), lambda w: "".join(x.title() for x in w), lambda w: "_".join(w).upper(),
+             lambda w: f"{'/'.join(w)}/{rng.randrange(10_000)}", lambda w: f"{w[0]}-2021-03-{rng.randrange(10, 29)}-{w[1]}"]
+    texts = [f"{' '.join(rng.choices(plain, k=40))} {joins[i % 6](rng.choices(plain, k=5))} in 20{i % 90 + 10}" for i in range(1200)]
+    base62 = "".join(map(chr, [*range(48, 58), *range(65, 91), *range(97, 123)]))
+    keys = ["".join(rng.choices(alphabet, k=n)) for n in (20, 32, 40) for alphabet in (base62, base62[:10] + base62[36:])]
+    texts += [f"see {key} there" for key in keys]
+    found = {r.doc_id: [tuple(s) for s in r.secrets] for r in secrets.find_secrets(documents(spark, texts)).collect()}
+    assert [found[1200 + i] for i in range(len(keys))] == [[("random", 4, 4 + len(key))] for key in keys]
+    assert not any(found[i] for i in range(1200))
+
+
 def test_mixing(spark):
     docs = documents(spark, ODD + [words(n, n) for n in range(1, 120)])
     weights = mixing.cycling_weights(docs)
