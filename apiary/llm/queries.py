@@ -109,6 +109,6 @@ def score_quality(spark: SparkSession, tables: str) -> DataFrame:
     return _scored(quality_classifier.score_quality(read_table(spark, tables, "documents").select("doc_id", "text"), labels), held_out)
 
 
-def judge_urls(pages: DataFrame) -> DataFrame:
+def judge_urls(spark: SparkSession, tables: str) -> DataFrame:
     """Verdict for every page by the rules of this corpus and the links between hosts."""
-    return url_filter.judge_urls(pages.select("page_id", "url", "html"), URL_RULES).drop("url", "html")
+    return url_filter.judge_urls(read_table(spark, tables, "pages").select("page_id", "url", "html"), URL_RULES).drop("url", "html")

@@ -14,7 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from apiary.llm import chat, mixing, packing, quality_classifier, quality_rules, secrets, simhash, toxicity, url_filter, vector_search
+from apiary.llm import chat, mixing, packing, quality_classifier, quality_rules, queries, secrets, simhash, toxicity, url_filter, vector_search
 from apiary.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -334,6 +334,19 @@ def test_url_filter(spark):
     assert url_filter.judge_urls(df.where("false"), RULES).count() == 0
 
 
+def test_hosts_that_link_to_blocked_pages(spark, tmp_path):
+    """Made-up pages: hosts without a rule follow their own links, whatever the order of the rows."""
+    pages = []
+    for i in range(20):
+        pages += [(3 * i, f"http://spam{i}.net/", f'<a href="http://bad{i}.com/de/x">x</a>'), (3 * i + 1, f"http://good{i}.org/", f'<a href="http://fine{i}.net/">x</a>'),
+                  (3 * i + 2, f"http://bad{i}.com/de/x", "")]
+    pages += [(60 + i, f"http://fine{i}.net/", None) for i in range(20)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = queries.judge_urls(spark, str(tmp_path)).where("rule is null").collect()
+    assert {r.host for r in found if r.verdict == "block"} == {f"spam{i}.net" for i in range(20)}
+    assert {r.host for r in found if r.verdict == "allow"} == {f"fine{i}.net" for i in range(20)}
+
+
 def test_connected_components(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, 200), (300, 200), (7, 7)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
