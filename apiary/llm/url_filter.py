@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from apiary.llm.common import saved
 
 FOLLOW = 0.85
-PASSES = 12
+#: Ranks have settled when a pass reaches no new host and moves no more than this in total.
+SETTLED = 1e-4
 #: A host is blocked if this share of what reached it is distrust.
 MAX_DISTRUST = 0.8
 
@@ -64,16 +65,20 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
 
     ``links`` has ``kind``, ``source``, ``target`` and ``n``; ``seeds`` has ``kind``, ``host``
     and ``share``, which sums to one for each kind.  Returns ``kind``, ``host``, ``rank``.
-    What reaches a host without links goes back to the seeds.
+    What reaches a host without links goes back to the seeds.  Passes go on until the ranks
+    have settled.
     """
     total = links.groupBy("kind", "source").agg(F.sum("n").alias("total"))
     links = saved(links.join(total, ["kind", "source"]).select("kind", F.col("source").alias("host"), "target", (FOLLOW * F.col("n") / F.col("total")).alias("share")), "host-links")
-    ranks = seeds.select("kind", "host", F.col("share").alias("rank"))
-    for _ in range(PASSES):
+    ranks, settled = seeds.select("kind", "host", F.col("share").alias("rank")), False
+    while not settled:
         passed = ranks.join(links, ["kind", "host"]).select("kind", F.col("target").alias("host"), (F.col("rank") * F.col("share")).alias("rank"))
         moved = passed.groupBy("kind").agg(F.sum("rank").alias("moved"))
         back = seeds.join(moved, "kind", "left").select("kind", "host", (F.col("share") * (1 - F.coalesce("moved", F.lit(0.0)))).alias("rank"))
-        ranks = saved(passed.union(back).groupBy("kind", "host").agg(F.sum("rank").alias("rank")), "host-ranks")
+        after = passed.union(back).withColumn("before", F.lit(None).cast("double")).union(ranks.select("kind", "host", F.lit(0.0), "rank"))
+        after = saved(after.groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.max("before").alias("before")), "host-ranks")
+        new, change = after.agg(F.count_if(F.col("before").isNull()), F.sum(F.abs(F.col("rank") - F.col("before")))).first()
+        ranks, settled = after.drop("before"), not new and (change or 0) <= SETTLED
     return ranks
 
 
@@ -95,7 +100,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     links = saved(host_links(judged), "page-links")
     both = links.select(F.lit("trust").alias("kind"), "source", "target", "n").union(links.select(F.lit("distrust"), "target", "source", "n"))
     suspect = spread(both, seeds).groupBy("host").agg(
-        (F.sum(F.when(F.col("kind") == "distrust", F.col("rank")).otherwise(0)) / F.sum("rank")).alias("distrust")).where(F.col("distrust") > MAX_DISTRUST)
+        F.try_divide(F.sum(F.when(F.col("kind") == "distrust", F.col("rank")).otherwise(0)), F.sum("rank")).alias("distrust")).where(F.col("distrust") > MAX_DISTRUST)
     suspect = saved(suspect, "suspect-hosts").withColumnRenamed("host", "_host")
     verdict = F.coalesce("_rule.verdict", F.when(F.col("distrust").isNotNull(), "block").otherwise("allow"))
     return judged.join(suspect, F.col("host") == F.col("_host"), "left").withColumns(

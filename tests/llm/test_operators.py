@@ -347,6 +347,14 @@ def test_hosts_that_link_to_blocked_pages(spark, tmp_path):
     assert {r.host for r in found if r.verdict == "allow"} == {f"fine{i}.net" for i in range(20)}
 
 
+def test_distrust_reaches_the_end_of_a_chain(spark):
+    """Made-up hosts, each with a link to the next one; the last is blocked."""
+    pages = [(i, f"http://h{i}.net/", f'<a href="http://h{i + 1}.net/">x</a>') for i in range(16)] + [(16, "http://h16.net/", "")]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = url_filter.judge_urls(df, [url_filter.Rule("h16.net", "/", "block")])
+    assert {r.verdict for r in found.collect()} == {"block"}
+
+
 def test_connected_components(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, 200), (300, 200), (7, 7)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
