@@ -2,8 +2,10 @@
 
 Every document is turned into token ids and ends with an end id.  Full windows of a document
 are sequences of their own.  The rest, always shorter than a window, is packed by retrieval:
-the rests are dealt at random into shards of bounded size, each with an inverted index over
-its token ids.  In a shard, the first unused rest is the seed of a window; the index returns
+the rests are dealt by content into shards of about one size, each with an inverted index over
+its token ids.  The order of the rests follows min-hashes of their tokens, in which rare tokens
+weigh most, and shards are stretches of that order, so related texts tend to share one however
+many there are.  In a shard, the first unused rest is the seed of a window; the index returns
 the unused rests that score highest for it by BM25, and they fill the window in that order.
 The last of them is cut, and what is left of it seeds the next window.  Document frequencies
 are counted over the whole corpus.  What remains at the end of a shard is cut into sequences
@@ -21,6 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +33,10 @@ WINDOW = 1024
 END_ID = 0
 #: Tokens of the rests that share an index.
 SHARD_TOKENS = 1 << 21
-#: A seed searches with this many of its tokens: the ones that weigh most.
-QUERY_TOKENS = 24
+#: Min-hashes that order the rests; each one splits those that are equal in the ones before.
+MIN_HASHES = 4
+#: Tokens in at least one of so many rests of a shard have a weight stored for every rest.
+COMMON = 8
 K1, B = 1.2, 0.75
 #: Words whose ids a task remembers.
 CACHED_WORDS = 300_000
@@ -118,18 +123,27 @@ class ShardIndex:
         tokens, tf, owner = np.concatenate(tokens), np.concatenate(tf), np.concatenate(owner)
         lengths = np.array([len(x) for x in rests])
         weight = idf[tokens] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[owner] / mean_length))
-        self.tokens, self.weight = tokens, weight
+        self.tokens = tokens.astype(np.int32)
         order = np.argsort(tokens, kind="stable")
         self.posted, self.posted_weight = owner[order], weight[order]
         self.first = np.searchsorted(tokens[order], np.arange((1 << 16) + 1))
+        common = np.flatnonzero(np.diff(self.first) * COMMON >= self.n)
+        self.common = np.full(1 << 16, -1)
+        self.common[common] = range(len(common))
+        self.common_weight = np.zeros((len(common), self.n), np.float32)
+        for row, t in zip(self.common_weight, common.tolist()):
+            row[self.posted[self.first[t] : self.first[t + 1]]] = self.posted_weight[self.first[t] : self.first[t + 1]]
 
     def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every rest for the heaviest tokens of ``seed``."""
-        tokens, weight = self.tokens[self.of[seed]], self.weight[self.of[seed]]
-        if len(tokens) > QUERY_TOKENS:
-            tokens = tokens[np.argpartition(-weight, QUERY_TOKENS)[:QUERY_TOKENS]]
-        spans = [slice(self.first[t], self.first[t + 1]) for t in tokens.tolist()]
-        return np.bincount(np.concatenate([self.posted[s] for s in spans]), np.concatenate([self.posted_weight[s] for s in spans]), self.n)
+        """The BM25 score of every rest for all tokens of ``seed``."""
+        tokens = self.tokens[self.of[seed]]
+        common = self.common[tokens]
+        scores = self.common_weight[common[common >= 0]].sum(axis=0, dtype=np.float64)
+        rare = tokens[common < 0]
+        if len(rare):
+            spans = [slice(a, b) for a, b in zip(self.first[rare].tolist(), self.first[rare + 1].tolist())]
+            scores += np.bincount(np.concatenate([self.posted[s] for s in spans]), np.concatenate([self.posted_weight[s] for s in spans]), self.n)
+        return scores
 
 
 def fill_windows(rests: list[np.ndarray], index: ShardIndex, window: int) -> list[tuple[int, int, int, int, int]]:
@@ -176,6 +190,23 @@ def _cut_last(pieces: list[tuple[int, int, int, int, int]], last: int, length: i
     return out
 
 
+def by_content(rests: DataFrame, idf: np.ndarray, shards: int) -> DataFrame:
+    """Deals the rests into partitions so that related ones tend to meet.
+
+    A min-hash is the token that comes first in a random order; the more a token weighs, the
+    earlier it tends to come.  Rests with the same min-hashes are split at random.
+    """
+    order = np.random.default_rng(0).exponential(size=(MIN_HASHES, 1 << 16)) / idf
+
+    @F.pandas_udf("binary")
+    def min_hashes(rests: pd.Series) -> pd.Series:
+        ids = (np.frombuffer(x, "<u2") for x in rests)
+        return pd.Series([np.array([x[row[x].argmin()] for row in order], ">u2").tobytes() for x in ids], dtype=object)
+
+    keyed = rests.withColumns({"near": min_hashes("ids"), "any": F.xxhash64(F.monotonically_increasing_id())})
+    return keyed.repartitionByRange(shards, "near", "any").drop("near", "any")
+
+
 def pack(docs: DataFrame, ranks_file: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
     """Packs all documents; one row per piece.
 
@@ -209,16 +240,18 @@ def pack(docs: DataFrame, ranks_file: str, window: int = WINDOW, end_id: int = E
     idf = np.log1p((n_rests - frequency + 0.5) / (frequency + 0.5))
     shards = max(1, math.ceil(total / SHARD_TOKENS))
 
-    def pack_shard(key: tuple, rows: pa.Table) -> pa.Table:
+    def pack_shard(batches):
+        batches = [x for x in batches if x.num_rows]
+        if not batches:
+            return
+        rows, shard = pa.Table.from_batches(batches), TaskContext.get().partitionId()
         texts = [np.frombuffer(x, "<u2") for x in rows.column("ids").to_pylist()]
         pieces = fill_windows(texts, ShardIndex(texts, idf, total / n_rests), window)
         of, start, length, sequence, offset = np.array(pieces, np.int64).T
         own = rows.take(of)
-        return pa.table({
+        yield from pa.table({
             "doc_id": own.column("doc_id"), "start": pa.array(own.column("start").to_numpy() + start), "length": length,
-            "doc_tokens": own.column("doc_tokens"), "sequence_id": 2 * ((key[0].as_py() << 32) + sequence) + 1, "offset": offset,
-            "ids": pa.array([texts[i][a : a + n].tobytes() for i, a, n in zip(of, start, length)], pa.binary())})
+            "doc_tokens": own.column("doc_tokens"), "sequence_id": 2 * ((shard << 32) + sequence) + 1, "offset": offset,
+            "ids": pa.array([texts[i][a : a + n].tobytes() for i, a, n in zip(of, start, length)], pa.binary())}).to_batches()
 
-    shard = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards))
-    packed = rests.withColumn("shard", shard).groupBy("shard").applyInArrow(pack_shard, windows.schema)
-    return windows.union(packed)
+    return windows.union(by_content(rests, idf, shards).mapInArrow(pack_shard, windows.schema))

@@ -187,6 +187,21 @@ def test_packing(spark):
     assert packing.pack(documents(spark, []), ranks).count() == 0
 
 
+def test_related_texts_are_packed_together_in_many_shards(spark, monkeypatch):
+    """Made-up texts on 60 subjects, in many more shards than one: most neighbours share a subject."""
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 1 << 13)
+    ranks = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
+    rng = random.Random(4)
+    coder = packing.WordTokenizer(ranks)
+    rare = [w for w in (coder.coder.decode([i]) for i in range(20_000, 40_000)) if re.fullmatch(" [a-z]{4,}", w)]
+    subjects = [rng.sample(rare, 12) for _ in range(60)]
+    texts = ["".join(rng.choices(subjects[i % 60], k=60)) + " " + words(40, i, 50) for i in range(1200)]
+    rows = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ranks).orderBy("sequence_id", "offset").collect()
+    pairs = [(a.doc_id % 60, b.doc_id % 60) for a, b in zip(rows, rows[1:]) if a.sequence_id == b.sequence_id]
+    assert len({r.sequence_id >> 33 for r in rows}) > 10
+    assert sum(a == b for a, b in pairs) > 0.7 * len(pairs)
+
+
 def test_term_automaton():
     automaton = toxicity.TermAutomaton(["rascal", "scoundre", "oafs"])
     counts = lambda text: np.expm1(toxicity.abuse_counts([text], automaton)[0]).round().astype(int)[:3].tolist()
