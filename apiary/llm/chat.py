@@ -20,44 +20,50 @@ from pyspark.sql import functions as F
 TURNS = "array<struct<role: string, text: string>>"
 
 
+#: Texts of any length that a Spark string can hold are read.
+READ_OPTIONS = {"maxStringLen": str((1 << 31) - 1)}
+
+
 @dataclass(frozen=True)
 class Layout:
-    """The known field names of a record, as Spark lists them (sorted within an object,
-    nested ones after their parent), and SQL that makes turns from the parsed record ``v``."""
+    """The known field names of a record (sorted within an object, nested ones after their
+    parent), the schema that reads it, and SQL that makes turns from the parsed record ``v``."""
 
     fields: str
+    schema: str
     turns: str
 
 
-def _listed(path: str, role: str, text: str) -> str:
-    return (f"transform(variant_get(v, '$.{path}', 'array<struct<{role}: string, {text}: string>>'), "
-            f"x -> named_struct('role', x.{role}, 'text', x.{text}))")
+def _listed(path: str, role: str, text: str) -> tuple[str, str]:
+    return (f"`{path}` array<struct<`{role}`: string, `{text}`: string>>",
+            f"transform(v.`{path}`, x -> named_struct('role', x.`{role}`, 'text', x.`{text}`))")
 
 
-def _pair(user: str, assistant: str, system: str | None = None) -> str:
+def _pair(user: str, assistant: str, *others: str, system: str | None = None) -> tuple[str, str]:
     turn = lambda role, text: f"named_struct('role', '{role}', 'text', {text})"
-    turns = [turn("system", _field(system))] if system else []
-    return f"array({', '.join([*turns, turn('user', user), turn('assistant', _field(assistant))])})"
-
+    turns = [turn("system", f"v.{system}")] if system else []
+    names = [*others, assistant, *([system] if system else [])]
+    return ", ".join(f"{name} string" for name in names), f"array({', '.join([*turns, turn('user', user), turn('assistant', f'v.{assistant}')])})"
 
-def _field(name: str) -> str:
-    return f"variant_get(v, '$.{name}', 'string')"
 
-
-_WITH_INPUT = f"concat_ws('\\n\\n', {_field('instruction')}, nullif({_field('input')}, ''))"
+_WITH_INPUT = "concat_ws('\\n\\n', v.instruction, nullif(v.input, ''))"
 
 LAYOUTS = [
-    Layout("messages content role", _listed("messages", "role", "content")),
-    Layout("conversations from value", _listed("conversations", "from", "value")),
-    Layout("prompt response", _pair(_field("prompt"), "response")),
-    Layout("completion prompt", _pair(_field("prompt"), "completion")),
-    Layout("prompt response system", _pair(_field("prompt"), "response", "system")),
-    Layout("instruction output", _pair(_field("instruction"), "output")),
-    Layout("input instruction output", _pair(_WITH_INPUT, "output")),
+    Layout("messages content role", *_listed("messages", "role", "content")),
+    Layout("conversations from value", *_listed("conversations", "from", "value")),
+    Layout("prompt response", *_pair("v.prompt", "response", "prompt")),
+    Layout("completion prompt", *_pair("v.prompt", "completion", "prompt")),
+    Layout("prompt response system", *_pair("v.prompt", "response", "prompt", system="system")),
+    Layout("instruction output", *_pair("v.instruction", "output", "instruction")),
+    Layout("input instruction output", *_pair(_WITH_INPUT, "output", "instruction", "input")),
 ]
 #: Names that other tools use for the roles.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
+#: From this many characters on, a record may be too large for the parser that lists its fields.
+LARGE_RECORD = 16_000_000
+#: A field name with its colon, or the quotes of any other JSON string.
+_NAME_OR_TEXT = r'(?s)("(?:[^"\\]++|\\.)*+"\s*+:)|(")(?:[^"\\]++|\\.)*+(")'
 _CONTROL = r"(<|\[)(\\*)(\||/?s>|/?INST\])"
 _ESCAPED = r"(<|\[)\\(\\*)(\||/?s>|/?INST\])"
 _TURN = r"(?s)<\|(.*?)\|>\n(.*?)</s>\n"
@@ -71,6 +77,13 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, _ESCAPED, r"$1$2$3")
 
 
+def fields_of(record: str) -> Column:
+    """The schema of a JSON text.  The strings in a large one are emptied first; that leaves
+    its fields as they are."""
+    emptied = F.regexp_replace(record, _NAME_OR_TEXT, "$1$2$3")
+    return F.schema_of_variant(F.try_parse_json(F.when(F.length(record) > LARGE_RECORD, emptied).otherwise(F.col(record))))
+
+
 def canonical_turns(records: DataFrame) -> DataFrame:
     """Replaces ``record`` (JSON) by ``turns``, an array of (role, text), and ``layout``.
 
@@ -79,15 +92,17 @@ def canonical_turns(records: DataFrame) -> DataFrame:
     role or text is empty.  Roles keep their names, apart from the synonyms in ``ROLES``.
     """
     names = sorted({name for layout in LAYOUTS for name in layout.fields.split()})
-    found = F.regexp_extract_all(F.schema_of_variant("v"), F.lit(r"(\w+): "), F.lit(1))
+    found = F.regexp_extract_all(fields_of("record"), F.lit(r"(\w+): "), F.lit(1))
     known = F.array_join(F.filter(found, lambda name: name.isin(names)), " ")
-    parsed = records.withColumn("v", F.try_parse_json("record")).withColumn("layout", F.xxhash64(known))
+    parsed = records.withColumn("layout", F.xxhash64(known))
     turns = F.lit(None).cast(TURNS)
-    for layout in LAYOUTS:
-        turns = F.when(F.col("layout") == F.xxhash64(F.lit(layout.fields)), F.expr(layout.turns)).otherwise(turns)
+    for i, layout in enumerate(LAYOUTS):
+        fits = F.col("layout") == F.xxhash64(F.lit(layout.fields))
+        parsed = parsed.withColumn(f"_v{i}", F.when(fits, F.from_json("record", layout.schema, READ_OPTIONS)))
+        turns = F.when(fits, F.expr(layout.turns.replace("v.", f"_v{i}."))).otherwise(turns)
     role = lambda x: F.coalesce(*[F.when(x == a, F.lit(b)) for a, b in ROLES.items()], x, F.lit(""))
     return parsed.withColumn("turns", turns).withColumn("turns", F.transform("turns", lambda x: F.struct(
-        role(x["role"]).alias("role"), F.coalesce(x["text"], F.lit("")).alias("text")))).drop("v", "record")
+        role(x["role"]).alias("role"), F.coalesce(x["text"], F.lit("")).alias("text")))).drop("record", *[f"_v{i}" for i in range(len(LAYOUTS))])
 
 
 def formatted(turns: DataFrame) -> DataFrame:

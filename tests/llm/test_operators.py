@@ -316,6 +316,14 @@ def test_chat_layouts_and_round_trip(spark):
             assert row.learned == "".join(t for r, t in want if r == "assistant")
 
 
+def test_chat_with_a_very_long_text(spark):
+    """A made-up conversation with one text of 21 million characters, and a short one."""
+    sizes = spark.createDataFrame([(1, 1, 21_000_000), (2, 3, 10)], "conv_id long, n int, size int")
+    turns = sizes.select("conv_id", F.explode(F.sequence(F.lit(1), "n")).alias("turn"), F.lit("user").alias("role"), F.expr("repeat('x', size)").alias("text"))
+    read = chat.canonical_turns(chat.message_records(turns)).select("conv_id", F.expr("aggregate(turns, 0L, (n, x) -> n + length(x.text))"))
+    assert dict(map(tuple, read.collect())) == {1: 21_000_000, 2: 30}
+
+
 def test_vector_search(spark):
     rng = np.random.default_rng(2)
     rows = [(i, rng.integers(-3, 4, 12).astype(float).tolist()) for i in range(300)] + [(300 + i, [1.0] * 12) for i in range(60)]
