@@ -14,7 +14,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apiary.llm import chat, mixing, packing, quality_classifier, quality_rules, secrets, simhash, toxicity, url_filter, vector_search
+from apiary.llm import (
+    chat, decontamination, hard_negatives, mixing, packing, periodic_runs, quality_classifier, quality_rules, secrets, simhash, toxicity,
+    url_filter, vector_search)
 from apiary.llm.common import fold
 from apiary.sources.tables import read_table
 
@@ -112,3 +114,30 @@ def score_quality(spark: SparkSession, tables: str) -> DataFrame:
 def judge_urls(spark: SparkSession, tables: str) -> DataFrame:
     """Verdict for every page by the rules of this corpus and the links between hosts."""
     return url_filter.judge_urls(read_table(spark, tables, "pages").select("page_id", "url", "html"), URL_RULES).drop("url", "html")
+
+
+def collapse_periodic_runs(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document, and digests of them and of the text without repetitions."""
+    found = periodic_runs.find_periodic_runs(docs.select("doc_id", "text"))
+    best = F.col("strongest")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), best["start"].alias("start"), best["length"].alias("length"), best["period"].alias("period"),
+        F.expr("strongest.length * 1000 div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def find_benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of every document stands in the benchmark, and in which items."""
+    index = decontamination.positional_index(read_table(spark, tables, "documents").select("doc_id", "text"))
+    found = decontamination.find_leaks(index, read_table(spark, tables, "benchmark").select("item_id", "text"))
+    listed = F.array_join(F.array_sort(F.transform("items", lambda x: x.cast("string"))), ",")
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"), F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def mine_hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives of every 100th embedding for its five best positives."""
+    vectors = embeddings.select("vec_id", "label", vector_search.scaled(F.col("embedding"), 256).alias("vector"))
+    return hard_negatives.mine_negatives(vectors, F.col("vec_id") % 100 == 0)
