@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 #: A run has this many words at least, and this many periods.
 MIN_WORDS, MIN_PERIODS = 24, 3
 #: Words that are searched for repeated sequences at once.
-CHUNK_WORDS = 1 << 20
+CHUNK_WORDS = 1 << 17
 
 RUN = "struct<start: long, length: long, period: long>"
 _RUN = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())])
