@@ -7,7 +7,8 @@ its token ids.  The order of the rests follows min-hashes of their tokens, in wh
 weigh most, and shards are stretches of that order, so related texts tend to share one however
 many there are.  In a shard, the first unused rest is the seed of a window; the index returns
 the unused rests that score highest for it by BM25, and they fill the window in that order.
-The last of them is cut, and what is left of it seeds the next window.  Document frequencies
+The last of them is cut, and what is left of it seeds the next window.  A copy of a text would
+always score highest; it goes to another window as long as there are other texts.  Document frequencies
 are counted over the whole corpus.  What remains at the end of a shard is cut into sequences
 with powers of two as lengths, so no sequence needs padding.
 """
@@ -17,6 +18,7 @@ from __future__ import annotations
 import base64
 import math
 import re
+import struct
 from functools import cache
 
 import numpy as np
@@ -38,19 +40,25 @@ MIN_HASHES = 4
 #: Tokens in at least one of so many rests of a shard have a weight stored for every rest.
 COMMON = 8
 K1, B = 1.2, 0.75
+#: In place of the scores of rests that are used, or like one in the window.
+USED, TWIN = -2.0, -1.0
 #: Words whose ids a task remembers.
 CACHED_WORDS = 300_000
 
 #: How byte-level BPE vocabularies of this kind split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A space between two characters that are not white space: ids never span it.
-_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+#: Strings that are tokens of their own wherever they stand.
+SPECIAL = {"<|endoftext|>": 50256}
+#: A space before a character that is not white space: no id spans the place before it.
+_WORD_START = re.compile(r" (?=\S)")
+_SPACES = re.compile(r" (?:\s|\Z)")
 
 
-class WordTokenizer:
+class WordTokenizer(dict):
     """Byte-level BPE that remembers the ids of words; ids are little-endian 16-bit numbers.
 
     ``ranks_file`` holds a token (base 64) and its id per line; the ids must be below 65,536.
+    As a dictionary it maps words to their ids after a space.
     """
 
     def __init__(self, ranks_file: str):
@@ -59,24 +67,31 @@ class WordTokenizer:
         if max(ranks.values()) >= 1 << 16:
             raise ValueError("token ids must fit 16 bits")
         self.coder = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.known: dict[str, bytes] = {}
+        self.special = re.compile("(" + "|".join(map(re.escape, SPECIAL)) + ")")
+
+        self.passed = 0  # words asked for since there was no more room
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.coder.encode_ordinary(text), "<u2").tobytes()
+        ids = self.coder.encode_ordinary(text)
+        return struct.pack(f"<{len(ids)}H", *ids)
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._ids(" " + word)
+        if len(word) < 64:
+            if len(self) < CACHED_WORDS:
+                self[word] = ids
+            elif (passed := self.passed + 1) < CACHED_WORDS:
+                self.passed = passed
+            else:  # the texts have changed: learn their words
+                self.clear()
+                self.passed = 0
+        return ids
 
     def encode(self, text: str) -> bytes:
-        first, *words = _BETWEEN_WORDS.split(text)
-        known, out = self.known, [self._ids(first)]
-        for word in words:
-            ids = known.get(word)
-            if ids is None:
-                if len(known) >= CACHED_WORDS:
-                    known.clear()
-                ids = self._ids(" " + word)
-                if len(word) < 64:
-                    known[word] = ids
-            out.append(ids)
-        return b"".join(out)
+        if "<|" in text and len(parts := self.special.split(text)) > 1:
+            return b"".join(SPECIAL[x].to_bytes(2, "little") if x in SPECIAL else self.encode(x) for x in parts)
+        first, *words = _WORD_START.split(text) if _SPACES.search(text) else text.split(" ")
+        return self._ids(first) + b"".join(map(self.__getitem__, words))
 
 
 @cache
@@ -146,8 +161,21 @@ class ShardIndex:
         return scores
 
 
-def fill_windows(rests: list[np.ndarray], index: ShardIndex, window: int) -> list[tuple[int, int, int, int, int]]:
-    """Pieces (rest, start in it, length, sequence, offset) that cover every token once."""
+def alike(rests: list[bytes], ids: list) -> list[list[int]]:
+    """For each rest, all rests with its tokens or with its document id, itself included."""
+    same: dict = {}
+    for i, keys in enumerate(zip(rests, ids)):
+        for kind, key in enumerate(keys):
+            same.setdefault((kind, key), []).append(i)
+    return [same[0, rest] if len(same[1, key]) == 1 else same[0, rest] + same[1, key] for rest, key in zip(rests, ids)]
+
+
+def fill_windows(rests: list[np.ndarray], index: ShardIndex, window: int, twins: list[list[int]]) -> list[tuple[int, int, int, int, int]]:
+    """Pieces (rest, start in it, length, sequence, offset) that cover every token once.
+
+    ``twins`` lists, for each rest, those that should not share its window: they are taken only
+    when nothing else is left.
+    """
     pieces, used, at = [], np.zeros(len(rests), bool), 0
     sequence, offset, seed, start = 0, 0, None, 0
     scores = None
@@ -161,7 +189,8 @@ def fill_windows(rests: list[np.ndarray], index: ShardIndex, window: int) -> lis
         if scores is None:
             used[seed] = True
             scores = index.scores(seed)
-            scores[used] = -1.0
+            scores[twins[seed]] = TWIN
+            scores[used] = USED
         n = min(len(rests[seed]) - start, window - offset)
         pieces.append((seed, start, n, sequence, offset))
         offset, start = offset + n, start + n
@@ -169,9 +198,10 @@ def fill_windows(rests: list[np.ndarray], index: ShardIndex, window: int) -> lis
             seed, start = None, 0
         if offset == window:
             sequence, offset, scores = sequence + 1, 0, None
-        elif scores.max() >= 0:
-            seed = int(scores.argmax())
-            used[seed], scores[seed] = True, -1.0
+        elif scores[best := int(scores.argmax())] > USED:
+            seed, used[best] = best, True
+            scores[twins[best]] = np.minimum(scores[twins[best]], TWIN)
+            scores[best] = USED
     return _cut_last(pieces, sequence, offset)
 
 
@@ -196,12 +226,12 @@ def by_content(rests: DataFrame, idf: np.ndarray, shards: int) -> DataFrame:
     A min-hash is the token that comes first in a random order; the more a token weighs, the
     earlier it tends to come.  Rests with the same min-hashes are split at random.
     """
-    order = np.random.default_rng(0).exponential(size=(MIN_HASHES, 1 << 16)) / idf
+    times = np.random.default_rng(0).exponential(size=(MIN_HASHES, 1 << 16)) / idf
+    order = np.ascontiguousarray(times.argsort(axis=1).argsort(axis=1).T.astype(">u2"))  # places of a token in each order
 
     @F.pandas_udf("binary")
     def min_hashes(rests: pd.Series) -> pd.Series:
-        ids = (np.frombuffer(x, "<u2") for x in rests)
-        return pd.Series([np.array([x[row[x].argmin()] for row in order], ">u2").tobytes() for x in ids], dtype=object)
+        return pd.Series([order[np.frombuffer(x, "<u2")].min(axis=0).tobytes() for x in rests], dtype=object)
 
     keyed = rests.withColumns({"near": min_hashes("ids"), "any": F.xxhash64(F.monotonically_increasing_id())})
     return keyed.repartitionByRange(shards, "near", "any").drop("near", "any")
@@ -245,8 +275,10 @@ def pack(docs: DataFrame, ranks_file: str, window: int = WINDOW, end_id: int = E
         if not batches:
             return
         rows, shard = pa.Table.from_batches(batches), TaskContext.get().partitionId()
-        texts = [np.frombuffer(x, "<u2") for x in rows.column("ids").to_pylist()]
-        pieces = fill_windows(texts, ShardIndex(texts, idf, total / n_rests), window)
+        ids = rows.column("ids").to_pylist()
+        texts = [np.frombuffer(x, "<u2") for x in ids]
+        twins = alike(ids, rows.column("doc_id").to_pylist())
+        pieces = fill_windows(texts, ShardIndex(texts, idf, total / n_rests), window, twins)
         of, start, length, sequence, offset = np.array(pieces, np.int64).T
         own = rows.take(of)
         yield from pa.table({

@@ -161,11 +161,12 @@ def test_word_tokenizer_agrees_with_the_tokenizer_file():
 
     folder = os.environ["TOKENIZER_DIR"]
     plain = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    plain.encode_special_tokens = True
     own = packing.WordTokenizer(f"{folder}/byte_bpe_50k.tiktoken")
     texts = [t for t in ODD if t is not None] + ["a  b", " a b ", "it's 'quoted' <|endoftext|>   x", "x\n \ny 12 %%%\x1c z", "日本 語 \r\n end"]
     rng = random.Random(3)
     texts += ["".join(rng.choice("ab '\n\t.1é  s") for _ in range(40)) for _ in range(300)]
+    texts += ["<|endoftext|>", "a <|endoftext|> b", "<|endoftext|><|endoftext|>  x", "<|endoftext", "a   b    \n", "x  "]
+    assert np.frombuffer(own.encode("<|endoftext|>"), "<u2").tolist() == [50256]
     for text in texts:
         assert np.frombuffer(own.encode(text), "<u2").tolist() == plain.encode(text, add_special_tokens=False).ids
 
@@ -202,6 +203,15 @@ def test_related_texts_are_packed_together_in_many_shards(spark, monkeypatch):
     assert sum(a == b for a, b in pairs) > 0.7 * len(pairs)
 
 
+def test_copies_of_a_text_do_not_share_a_window(spark):
+    ranks = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
+    texts = [words(60, i // 4 if i < 40 else i, 3000) for i in range(200)]  # ten texts come four times
+    rows = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ranks).collect()
+    held = Counter((r.sequence_id, texts[r.doc_id]) for r in rows)
+    full = {r.sequence_id for r in rows if r.offset + r.length == 1024}
+    assert max(n for (sequence, _), n in held.items() if sequence in full) == 1
+
+
 def test_term_automaton():
     automaton = toxicity.TermAutomaton(["rascal", "scoundre", "oafs"])
     counts = lambda text: np.expm1(toxicity.abuse_counts([text], automaton)[0]).round().astype(int)[:3].tolist()
