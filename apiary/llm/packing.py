@@ -42,23 +42,21 @@ COMMON = 8
 K1, B = 1.2, 0.75
 #: In place of the scores of rests that are used, or like one in the window.
 USED, TWIN = -2.0, -1.0
-#: Words whose ids a task remembers.
-CACHED_WORDS = 300_000
 
-#: How byte-level BPE vocabularies of this kind split text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How byte-level BPE vocabularies of this kind split text before merging.  The long form leaves
+#: the last white space before a word to that word; without white space in a row both are equal,
+#: and the short one is faster.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+SPLIT_SPACES = SPLIT.replace(r"|\s+", r"|\s+(?!\S)|\s+")
+_SPACES = re.compile(r"\s\s")
 #: Strings that are tokens of their own wherever they stand.
 SPECIAL = {"<|endoftext|>": 50256}
-#: A space before a character that is not white space: no id spans the place before it.
-_WORD_START = re.compile(r" (?=\S)")
-_SPACES = re.compile(r" (?:\s|\Z)")
 
 
-class WordTokenizer(dict):
-    """Byte-level BPE that remembers the ids of words; ids are little-endian 16-bit numbers.
+class Tokenizer:
+    """Byte-level BPE; ids are little-endian 16-bit numbers.
 
     ``ranks_file`` holds a token (base 64) and its id per line; the ids must be below 65,536.
-    As a dictionary it maps words to their ids after a space.
     """
 
     def __init__(self, ranks_file: str):
@@ -66,37 +64,20 @@ class WordTokenizer(dict):
             ranks = {base64.b64decode(token): int(i) for token, i in map(bytes.split, lines)}
         if max(ranks.values()) >= 1 << 16:
             raise ValueError("token ids must fit 16 bits")
-        self.coder = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.coder, self.spaces_coder = (
+            tiktoken.Encoding("text", pat_str=split, mergeable_ranks=ranks, special_tokens={}) for split in (SPLIT, SPLIT_SPACES))
         self.special = re.compile("(" + "|".join(map(re.escape, SPECIAL)) + ")")
 
-        self.passed = 0  # words asked for since there was no more room
-
-    def _ids(self, text: str) -> bytes:
-        ids = self.coder.encode_ordinary(text)
-        return struct.pack(f"<{len(ids)}H", *ids)
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._ids(" " + word)
-        if len(word) < 64:
-            if len(self) < CACHED_WORDS:
-                self[word] = ids
-            elif (passed := self.passed + 1) < CACHED_WORDS:
-                self.passed = passed
-            else:  # the texts have changed: learn their words
-                self.clear()
-                self.passed = 0
-        return ids
-
     def encode(self, text: str) -> bytes:
         if "<|" in text and len(parts := self.special.split(text)) > 1:
             return b"".join(SPECIAL[x].to_bytes(2, "little") if x in SPECIAL else self.encode(x) for x in parts)
-        first, *words = _WORD_START.split(text) if _SPACES.search(text) else text.split(" ")
-        return self._ids(first) + b"".join(map(self.__getitem__, words))
+        ids = (self.spaces_coder if _SPACES.search(text) else self.coder).encode_ordinary(text)
+        return struct.pack(f"<{len(ids)}H", *ids)
 
 
 @cache
-def _tokenizer(ranks_file: str) -> WordTokenizer:
-    return WordTokenizer(ranks_file)
+def _tokenizer(ranks_file: str) -> Tokenizer:
+    return Tokenizer(ranks_file)
 
 
 def tokenized(docs: DataFrame, ranks_file: str, end_id: int = END_ID) -> DataFrame:
@@ -153,12 +134,11 @@ class ShardIndex:
         """The BM25 score of every rest for all tokens of ``seed``."""
         tokens = self.tokens[self.of[seed]]
         common = self.common[tokens]
-        scores = self.common_weight[common[common >= 0]].sum(axis=0, dtype=np.float64)
+        scores = self.common_weight[common[common >= 0]].sum(axis=0)
         rare = tokens[common < 0]
-        if len(rare):
-            spans = [slice(a, b) for a, b in zip(self.first[rare].tolist(), self.first[rare + 1].tolist())]
-            scores += np.bincount(np.concatenate([self.posted[s] for s in spans]), np.concatenate([self.posted_weight[s] for s in spans]), self.n)
-        return scores
+        n = self.first[rare + 1] - self.first[rare]
+        at = np.arange(n.sum()) + np.repeat(self.first[rare] - np.cumsum(n) + n, n)  # all postings of the rare tokens
+        return scores + np.bincount(self.posted[at], self.posted_weight[at], self.n)
 
 
 def alike(rests: list[bytes], ids: list) -> list[list[int]]:

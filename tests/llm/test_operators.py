@@ -156,12 +156,12 @@ def test_mixing(spark):
     assert mixing.mix(documents(spark, []), weights).count() == 0
 
 
-def test_word_tokenizer_agrees_with_the_tokenizer_file():
+def test_tokenizer_agrees_with_the_tokenizer_file():
     from tokenizers import Tokenizer
 
     folder = os.environ["TOKENIZER_DIR"]
     plain = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    own = packing.WordTokenizer(f"{folder}/byte_bpe_50k.tiktoken")
+    own = packing.Tokenizer(f"{folder}/byte_bpe_50k.tiktoken")
     texts = [t for t in ODD if t is not None] + ["a  b", " a b ", "it's 'quoted' <|endoftext|>   x", "x\n \ny 12 %%%\x1c z", "日本 語 \r\n end"]
     rng = random.Random(3)
     texts += ["".join(rng.choice("ab '\n\t.1é  s") for _ in range(40)) for _ in range(300)]
@@ -174,7 +174,7 @@ def test_word_tokenizer_agrees_with_the_tokenizer_file():
 def test_packing(spark):
     texts = ODD + [words(n, n) for n in range(1, 300, 7)]
     ranks = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
-    coder = packing.WordTokenizer(ranks)
+    coder = packing.Tokenizer(ranks)
     rows = packing.pack(documents(spark, texts), ranks).collect()
     for i, text in enumerate(texts):
         pieces = sorted((r.start, r.length, bytes(r.ids)) for r in rows if r.doc_id == i)
@@ -193,7 +193,7 @@ def test_related_texts_are_packed_together_in_many_shards(spark, monkeypatch):
     monkeypatch.setattr(packing, "SHARD_TOKENS", 1 << 13)
     ranks = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
     rng = random.Random(4)
-    coder = packing.WordTokenizer(ranks)
+    coder = packing.Tokenizer(ranks)
     rare = [w for w in (coder.coder.decode([i]) for i in range(20_000, 40_000)) if re.fullmatch(" [a-z]{4,}", w)]
     subjects = [rng.sample(rare, 12) for _ in range(60)]
     texts = ["".join(rng.choices(subjects[i % 60], k=60)) + " " + words(40, i, 50) for i in range(1200)]
