@@ -64,14 +64,13 @@ class Tokenizer:
             ranks = {base64.b64decode(token): int(i) for token, i in map(bytes.split, lines)}
         if max(ranks.values()) >= 1 << 16:
             raise ValueError("token ids must fit 16 bits")
-        self.coder, self.spaces_coder = (
-            tiktoken.Encoding("text", pat_str=split, mergeable_ranks=ranks, special_tokens={}) for split in (SPLIT, SPLIT_SPACES))
+        self.coder_for = cache(lambda split: tiktoken.Encoding("text", pat_str=split, mergeable_ranks=ranks, special_tokens={}))
         self.special = re.compile("(" + "|".join(map(re.escape, SPECIAL)) + ")")
 
     def encode(self, text: str) -> bytes:
         if "<|" in text and len(parts := self.special.split(text)) > 1:
             return b"".join(SPECIAL[x].to_bytes(2, "little") if x in SPECIAL else self.encode(x) for x in parts)
-        ids = (self.spaces_coder if _SPACES.search(text) else self.coder).encode_ordinary(text)
+        ids = self.coder_for(SPLIT_SPACES if _SPACES.search(text) else SPLIT).encode_ordinary(text)
         return struct.pack(f"<{len(ids)}H", *ids)
 
 

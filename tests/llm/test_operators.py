@@ -194,7 +194,7 @@ def test_related_texts_are_packed_together_in_many_shards(spark, monkeypatch):
     ranks = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
     rng = random.Random(4)
     coder = packing.Tokenizer(ranks)
-    rare = [w for w in (coder.coder.decode([i]) for i in range(20_000, 40_000)) if re.fullmatch(" [a-z]{4,}", w)]
+    rare = [w for w in (coder.coder_for(packing.SPLIT).decode([i]) for i in range(20_000, 40_000)) if re.fullmatch(" [a-z]{4,}", w)]
     subjects = [rng.sample(rare, 12) for _ in range(60)]
     texts = ["".join(rng.choices(subjects[i % 60], k=60)) + " " + words(40, i, 50) for i in range(1200)]
     rows = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ranks).orderBy("sequence_id", "offset").collect()
