@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -39,6 +39,10 @@ def restrict_to_keys(df: DataFrame, keys: DataFrame, on: Sequence[str] | str) ->
     return df.join(keys, on, "left_semi")
 
 
-def union_distinct(*dfs: DataFrame) -> DataFrame:
-    """Union by column name, then duplicates removed within and across inputs."""
-    return reduce(lambda a, b: a.unionByName(b), dfs).distinct()
+def row_digest(df: DataFrame) -> Column:
+    """A digest of all columns of a row; rows have equal digests if they are equal, NULLs included."""
+    # Adding zero turns -0.0 into 0.0, which compares equal but is written differently.
+    exact = {"float": lambda c: c + 0, "double": lambda c: c + 0, "timestamp": F.unix_micros}
+    texts = [exact.get(t, lambda c: c)(F.col(f"`{c}`")).cast("string") for c, t in df.dtypes]
+    # With their lengths before them, texts cannot run into each other.
+    return F.md5(F.concat(*[F.coalesce(F.concat(F.length(x), F.lit(":"), x), F.lit("-")) for x in texts]))

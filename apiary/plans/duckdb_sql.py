@@ -536,3 +536,19 @@ SAVED_TABLES = _with_star(" UNION ALL ".join(
     for name, cte in {
         "raw_samples": "samples", "raw_occurrences": "occ", "samples_long": "long", "occurrences": "occ", "dim_date": "dim_date",
         "dim_location": "dim_location", "dim_organism": "organisms", "fact_observations": "fact"}.items()))
+
+
+# The fact after the files that were sent again have been added.
+EXTENDED_FACT = FACT_BY_ORGANISM_NAME.replace("FROM survey_rows", "FROM all_surveys").replace("FROM sighting_rows", "FROM all_sightings").replace(
+    "WITH ", """WITH all_surveys AS (SELECT * FROM survey_rows UNION ALL BY NAME SELECT * FROM resent_survey_rows),
+all_sightings AS (SELECT * FROM sighting_rows UNION ALL BY NAME SELECT * FROM resent_sighting_rows),
+""", 1)
+
+# The fact without the newest file of each feed; organisms are those of all files.
+_NEWEST = "SELECT max_by(file_name, (arrived_at, file_name)) FROM landing_files GROUP BY feed"
+_OTHER_FILES = f"landing_file IS NULL OR landing_file NOT IN ({_NEWEST})"
+WITHDRAWN_FACT = f"""WITH all_organisms AS ({ORGANISMS_MERGED}),
+other_surveys AS (SELECT * FROM survey_rows WHERE {_OTHER_FILES}),
+other_sightings AS (SELECT * FROM sighting_rows WHERE {_OTHER_FILES}),
+""" + FACT_OBSERVATIONS.removeprefix("WITH ").replace("FROM survey_rows", "FROM other_surveys").replace(
+    "FROM sighting_rows", "FROM other_sightings").replace("FROM organisms WHERE is_current", "FROM all_organisms WHERE is_current")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,11 +60,12 @@ def sample_measures(samples_long_df: DataFrame) -> DataFrame:
 class FactParts:
     """The two sides of the fact before they are combined.
 
-    ``seen``: distinct sighting rows with all four keys resolved.  ``resolved``: sample
-    rows with organism and date keys, still carrying their ``County``; the county lookup
-    ``county_keys`` multiplies each into one row per location key sharing the county
-    name, with ``_many``: whether the key serves several county names.  ``sighting_keys``:
-    organism keys that sightings use.
+    ``seen``: distinct sighting rows with all four keys resolved.  ``measured``: distinct
+    sample rows with organism and date keys, still carrying their ``County``, and with
+    ``_meets``: whether they can equal a sighting (their organism key is one that sightings
+    use, or missing).  The county lookup ``county_keys`` multiplies each into one row per
+    location key sharing the county name, with ``_many``: whether the key serves several
+    county names.
 
     Sample rows are distinct before the county join.  After it, two of them can only be
     equal on a key that serves several county names, or without a key; and one can only
@@ -72,9 +74,12 @@ class FactParts:
     """
 
     seen: DataFrame
-    resolved: DataFrame
+    measured: DataFrame
     county_keys: DataFrame
-    sighting_keys: DataFrame
+
+    def kept(self, keep: Callable[[DataFrame], DataFrame]) -> FactParts:
+        """With ``keep`` applied to what several steps read."""
+        return replace(self, measured=keep(self.measured), county_keys=keep(self.county_keys))
 
 
 def fact_parts(
@@ -99,7 +104,9 @@ def fact_parts(
     )
     seen_names = occurrences.select("scientificName").distinct()
     sighting_keys = by_scientific_name.join(seen_names, "scientificName", "left_semi").select("OrganismKey").distinct()
-    return FactParts(seen, resolved, _with_shared_flag(by_county), sighting_keys)
+    measured = resolved.distinct().join(sighting_keys.withColumn("_seen", F.lit(True)), "OrganismKey", "left").withColumn(
+        "_meets", F.col("OrganismKey").isNull() | F.col("_seen").isNotNull())
+    return FactParts(seen, measured.drop("_seen"), _with_shared_flag(by_county))
 
 
 def _with_shared_flag(by_county: DataFrame) -> DataFrame:
@@ -108,12 +115,8 @@ def _with_shared_flag(by_county: DataFrame) -> DataFrame:
 
 
 def split_samples(parts: FactParts) -> tuple[DataFrame, DataFrame]:
-    """Distinct sample rows whose organism key sightings do not use, and those where they do
-    (or that have none)."""
-    flags = parts.sighting_keys.withColumn("_shared", F.lit(True))
-    flagged = parts.resolved.distinct().join(flags, "OrganismKey", "left")
-    may_meet_sightings = F.col("OrganismKey").isNull() | F.col("_shared").isNotNull()
-    return flagged.filter(~may_meet_sightings).drop("_shared"), flagged.filter(may_meet_sightings).drop("_shared")
+    """Sample rows that can equal no sighting, and those that can."""
+    return parts.measured.filter("not _meets").drop("_meets"), parts.measured.filter("_meets").drop("_meets")
 
 
 def combine_fact(parts: FactParts) -> DataFrame:
@@ -132,7 +135,11 @@ def combine_fact(parts: FactParts) -> DataFrame:
 
 
 def fact_observations(
-    occurrences: DataFrame, samples_long_df: DataFrame, dim_location: DataFrame, organisms: DataFrame
+    occurrences: DataFrame,
+    samples_long_df: DataFrame,
+    dim_location: DataFrame,
+    organisms: DataFrame,
+    keep: Callable[[DataFrame], DataFrame] = lambda df: df,
 ) -> DataFrame:
     """Distinct (OrganismKey, LocationKey, DateKey, Occurrence) over both feeds.
 
@@ -143,9 +150,9 @@ def fact_observations(
 
     The date key is computed from the date itself: the date dimension is built from
     these very rows, so it holds a row for a date exactly when the date is not NULL,
-    and the lookup needs no join.
+    and the lookup needs no join.  ``keep`` can write what several steps read.
     """
-    return combine_fact(fact_parts(occurrences, samples_long_df, dim_location, organisms))
+    return combine_fact(fact_parts(occurrences, samples_long_df, dim_location, organisms).kept(keep))
 
 
 def lookup_orphans(

@@ -1,14 +1,14 @@
 """Runnable jobs, one per report or table, each taking ``(spark, tables_dir)``.
 
 ``tables_dir`` holds the project tables as Parquet: ``survey_rows``, ``sighting_rows``,
-``landing_files`` and ``organism_versions``.  Jobs that write tables write them under a
-fresh folder of the session's checkpoint root (``spark.checkpoint.dir``) and return
-what they wrote, read back.  Read-only jobs return a lazy DataFrame.
+``landing_files`` and ``organism_versions``.  Jobs that write tables write them to a new database of
+the session's catalog and return what they wrote, read back.  Read-only jobs return a lazy DataFrame.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +26,13 @@ from apiary.plans.questions import (
     scorecard_between,
     top_virus_counties_from_star,
 )
-from apiary.plans.star import Star, build_star, materialized_in
+from apiary.plans.star import Star, build_star, written_once
 from apiary.plans.views import observations_flat_view, observations_full_view, observations_limited_view
-from apiary.plans.warehouse import load_new_rows, refresh_from_feeds, replay_history, warehouse_quality_report
-from apiary.session import new_run_folder, use_utc
-from apiary.sources.storage import NamedTables, TableStore
-from apiary.sources.tables import FeedTables, read_table
+from apiary.plans.warehouse import (
+    WAREHOUSE_TABLES, fact_by_organism_name, load_new_rows, refresh, refresh_from_feeds, replay_history, warehouse_quality_report, withdraw)
+from apiary.session import use_utc
+from apiary.sources.storage import CatalogTables
+from apiary.sources.tables import FeedTables, read_table, saved
 
 #: Run time of these jobs.  They start from the same tables each time, so a fixed one makes reruns repeat.
 RUN_AS_OF = dt.datetime(2026, 1, 1)
@@ -44,11 +45,7 @@ def _feeds(spark: SparkSession, tables_dir: str) -> FeedTables:
 
 def _star(spark: SparkSession, tables_dir: str, **options) -> Star:
     """The star of one run, its shared models written once to a fresh run folder."""
-    return build_star(_feeds(spark, tables_dir), RUN_AS_OF, keep=materialized_in(_store(spark, "star")), **options)
-
-
-def _store(spark: SparkSession, label: str) -> TableStore:
-    return TableStore(spark, new_run_folder(spark, label))
+    return build_star(_feeds(spark, tables_dir), RUN_AS_OF, keep=written_once, **options)
 
 
 # ---------------------------------------------------------------------------
@@ -59,14 +56,14 @@ def _store(spark: SparkSession, label: str) -> TableStore:
 def ingest_survey_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads all landed survey lines into a raw samples table; returns the table."""
     feeds = _feeds(spark, tables_dir)
-    store = _store(spark, "ingest-survey")
+    store = CatalogTables(spark)
     return load_new_rows(store, "raw_samples", staging.samples_from_lines(feeds.survey_rows), domain.SAMPLE_SCHEMA)
 
 
 def ingest_sighting_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads all landed sighting lines into a raw occurrences table; returns the table."""
     feeds = _feeds(spark, tables_dir)
-    store = _store(spark, "ingest-sightings")
+    store = CatalogTables(spark)
     return load_new_rows(
         store, "raw_occurrences", staging.occurrences_from_lines(feeds.sighting_rows), domain.OCCURRENCE_SCHEMA
     )
@@ -110,14 +107,14 @@ def repeated_file_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     both = lambda landed, resent: read_table(spark, tables_dir, landed).unionByName(read_table(spark, tables_dir, resent))
     rows = loads.cleaned_file_rows(both("survey_rows", "resent_survey_rows"), both("sighting_rows", "resent_sighting_rows"))
-    stored = _store(spark, "file-rows").replace("file_rows", rows)
+    stored = saved(rows, "file-rows")
     return loads.repeated_landings(stored, both("landing_files", "resent_files"))
 
 
 def merge_revised_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merges all landed sightings into a table with one valid record per sighting id."""
     feeds = _feeds(spark, tables_dir)
-    return revisions.merge_revisions(_store(spark, "revisions"), feeds.sighting_rows, feeds.landing_files)
+    return revisions.merge_revisions(CatalogTables(spark), feeds.sighting_rows, feeds.landing_files)
 
 
 def clean_censored_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +131,7 @@ def publish_survey_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replaces the lake snapshot with the latest survey file's typed rows; returns it."""
     feeds = _feeds(spark, tables_dir)
     lines = snapshot.snapshot_lines(feeds.survey_rows, feeds.landing_files)
-    return snapshot.publish(_store(spark, "lake"), lines)
+    return snapshot.publish(CatalogTables(spark), lines)
 
 
 def decode_survey_states(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,7 +152,7 @@ def parse_event_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_survey_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each cleaned sample as twelve measure rows; replaces the long samples table."""
     star = _star(spark, tables_dir)
-    return _store(spark, "staging").replace("samples_long", star.samples_long)
+    return CatalogTables(spark).replace("samples_long", star.samples_long)
 
 
 def stage_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,7 +163,7 @@ def stage_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The date dimension of observed dates; replaces its table."""
     star = _star(spark, tables_dir)
-    return _store(spark, "dimensions").replace("dim_date", star.dim_date)
+    return CatalogTables(spark).replace("dim_date", star.dim_date)
 
 
 def build_dim_location(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,7 +215,7 @@ def replay_organism_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_fact_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The observation fact; replaces its table."""
     star = _star(spark, tables_dir)
-    return _store(spark, "facts").replace("fact_observations", star.fact)
+    return CatalogTables(spark).replace("fact_observations", star.fact)
 
 
 def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,29 +224,46 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns the fact as written.
     """
     feeds = _feeds(spark, tables_dir)
-    tables = refresh_from_feeds(_store(spark, "warehouse"), feeds, RUN_AS_OF)
+    tables = refresh_from_feeds(CatalogTables(spark), feeds, RUN_AS_OF)
     return tables["fact_observations"]
 
 
-#: The tables of a refreshed warehouse.
-WAREHOUSE_TABLES = (
-    "raw_samples", "raw_occurrences", "samples_long", "occurrences", "dim_date", "dim_location", "dim_organism", "fact_observations")
-
+def save_warehouse_tables(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Refreshes the warehouse in a database (by default a new one); returns the rows that a new
+    session finds under each name.
 
-def save_warehouse_tables(spark: SparkSession, tables_dir: str, database: str = "apiary") -> DataFrame:
-    """Refreshes the warehouse into named tables of a database; returns the rows that a new
-    session finds under each name."""
-    store = NamedTables(spark, database)
-    try:
-        refresh_from_feeds(store, _feeds(spark, tables_dir), RUN_AS_OF)
-        store.publish()
-    finally:
-        store.discard()
+    Run again on the same database, it adds what is new in the feeds.
+    """
+    store = CatalogTables(spark, database)
+    refresh_from_feeds(store, _feeds(spark, tables_dir), RUN_AS_OF)
     later = spark.newSession()
-    counts = [later.table(f"{database}.{name}").agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows")) for name in WAREHOUSE_TABLES]
+    counts = [later.table(f"{store.database}.{name}").agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows")) for name in WAREHOUSE_TABLES]
     return reduce(DataFrame.unionByName, counts)
 
 
+def extend_saved_warehouse(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Saves the warehouse; a later session that knows only its tables adds the files that were
+    sent again.  Returns the fact, with organism names for keys, as a third session reads it."""
+    store = CatalogTables(spark, database)
+    refresh_from_feeds(store, _feeds(spark, tables_dir), RUN_AS_OF)
+    later = spark.newSession()
+    use_utc(later)
+    resent = [read_table(later, tables_dir, name) for name in ("resent_survey_rows", "resent_sighting_rows")]
+    refresh(CatalogTables(later, store.database), *resent, as_of=RUN_AS_OF + dt.timedelta(days=1))
+    return fact_by_organism_name(CatalogTables(spark.newSession(), store.database))
+
+
+def withdraw_landed_files(spark: SparkSession, tables_dir: str, files: Sequence[str] | None = None) -> DataFrame:
+    """Refreshes the warehouse, then takes files out of it again, by default the newest of each
+    feed; returns the fact.  Rows that other files delivered too stay."""
+    feeds, store = _feeds(spark, tables_dir), CatalogTables(spark)
+    refresh_from_feeds(store, feeds, RUN_AS_OF)
+    if files is None:
+        newest = feeds.landing_files.groupBy("feed").agg(F.max(F.struct("arrived_at", "file_name")).alias("x"))
+        files = [name for (name,) in newest.select("x.file_name").collect()]
+    return withdraw(store, *loads.rows_of_files_only(feeds.survey_rows, feeds.sighting_rows, files))["fact_observations"]
+
+
 def answer_top_virus_counties_from_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From the raw feeds alone, with a fresh organism dimension: the 2024 virus question."""
     star = _star(spark, tables_dir, organism_state=dims.empty_organisms(spark))
@@ -429,7 +443,7 @@ def write_sightings_clustered(spark: SparkSession, tables_dir: str) -> DataFrame
 
     star = _star(spark, tables_dir)
     return write_clustered(
-        _store(spark, "clustered"), "raw_occurrences", star.occurrences, "year", ["year", "month", "day", "county"]
+        CatalogTables(spark), "raw_occurrences", star.occurrences, "year", ["year", "month", "day", "county"]
     ).select(*domain.OCCURRENCE_COLUMNS)
 
 
@@ -439,7 +453,7 @@ def write_samples_clustered(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     star = _star(spark, tables_dir)
     return write_clustered(
-        _store(spark, "clustered"),
+        CatalogTables(spark),
         "raw_samples",
         star.samples,
         "sample_year",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ from apiary.operators.cleaning import (
     typed_occurrence_columns,
     typed_sample_columns,
 )
-from apiary.operators.relational import new_rows_only
-from apiary.plans.staging import samples_from_lines
+from apiary.operators.relational import new_rows_only, row_digest
+from apiary.plans.staging import occurrences_from_lines, samples_from_lines
 
 
 def _file_counts(lines: DataFrame, rejection, typed_columns) -> DataFrame:
@@ -90,6 +92,13 @@ def new_survey_rows(survey_rows: DataFrame, landing_files: DataFrame) -> DataFra
     return new_rows_only(batch, stored)
 
 
+def rows_of_files_only(survey_rows: DataFrame, sighting_rows: DataFrame, files: Sequence[str]) -> list[DataFrame]:
+    """Cleaned samples and occurrences that the named files delivered, and no other file."""
+    own = F.coalesce(F.col("landing_file").isin(list(files)), F.lit(False))
+    return [new_rows_only(clean(lines.filter(own)), clean(lines.filter(~own)))
+            for lines, clean in ((survey_rows, samples_from_lines), (sighting_rows, occurrences_from_lines))]
+
+
 def late_sightings(sighting_rows: DataFrame, landing_files: DataFrame) -> DataFrame:
     """Per sighting file: kept lines, and those from years before the file arrived."""
     kept = (
@@ -117,10 +126,7 @@ def cleaned_file_rows(survey_rows: DataFrame, sighting_rows: DataFrame) -> DataF
 
     def rows(lines: DataFrame, feed: str, rejection, columns) -> DataFrame:
         typed = lines.filter(rejection.isNull()).select("landing_file", *columns)
-        # Adding zero turns -0.0 into 0.0, which compares equal but is written differently.
-        plain = [F.col(c) + 0 if t in ("float", "double") else F.col(c) for c, t in typed.dtypes if c != "landing_file"]
-        text = F.to_json(F.struct(*[c.alias(f"c{i}") for i, c in enumerate(plain)]))
-        return typed.select(F.lit(feed).alias("feed"), F.col("landing_file").alias("file_name"), F.md5(text).alias("row"))
+        return typed.select(F.lit(feed).alias("feed"), F.col("landing_file").alias("file_name"), row_digest(typed.drop("landing_file")).alias("row"))
 
     return (
         rows(survey_rows, "aphis", sample_rejection(), typed_sample_columns())

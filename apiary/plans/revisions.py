@@ -14,7 +14,7 @@ from apiary import domain
 from apiary.operators.cleaning import sighting_rejection, typed_occurrence_columns
 from apiary.operators.relational import replace_by_key, restrict_to_keys
 from apiary.operators.reshape import one_row_per_key
-from apiary.sources.storage import TableStore
+from apiary.sources.storage import CatalogTables
 
 #: Arrival of files that the landing log does not list: before all others.
 UNLISTED = "0001-01-01 00:00:00"
@@ -33,7 +33,7 @@ def sighting_versions(sighting_rows: DataFrame, landing_files: DataFrame) -> Dat
     return _first_delivered(kept.join(arrivals, "landing_file", "left").withColumn("delivered", delivered))
 
 
-def merge_revisions(store: TableStore, sighting_rows: DataFrame, landing_files: DataFrame) -> DataFrame:
+def merge_revisions(store: CatalogTables, sighting_rows: DataFrame, landing_files: DataFrame) -> DataFrame:
     """Merges landed lines into the table ``current_sightings`` by ``gbifID``; returns the table.
 
     Merging files one by one, in any order, or all at once gives the same table.

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from apiary.plans import dimensions as dims
 from apiary.plans import staging
 from apiary.plans.facts import FactParts, combine_fact, fact_parts
-from apiary.sources.storage import TableStore
-from apiary.sources.tables import FeedTables
+from apiary.sources.tables import FeedTables, saved
 
 
 @dataclass(frozen=True)
@@ -65,7 +64,7 @@ class Star:
 
     @cached_property
     def parts(self) -> FactParts:
-        return fact_parts(self.staged_occurrences, self.samples_long, self.dim_location, self.organisms)
+        return fact_parts(self.staged_occurrences, self.samples_long, self.dim_location, self.organisms).kept(self.keep)
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -76,20 +75,15 @@ def lazy(df: DataFrame) -> DataFrame:
     return df
 
 
-def materialized_in(store: TableStore) -> Callable[[DataFrame], DataFrame]:
-    """A ``keep`` that writes each model as a Parquet table of ``store`` and reads it back.
+def written_once(df: DataFrame) -> DataFrame:
+    """A ``keep`` that writes each model to Parquet files and reads it back.
 
     Used for the models that several later models read: without it each reader would
     re-derive them from the raw lines (column pruning makes the copies differ, so Spark
     cannot reuse their exchanges).  Parquet keeps the columns compressed, and the
     planner sees the real table sizes when it chooses broadcasts.
     """
-    counter = iter(range(1_000_000))
-
-    def keep(df: DataFrame) -> DataFrame:
-        return store.replace(f"model_{next(counter)}", df)
-
-    return keep
+    return saved(df, "star")
 
 
 def build_star(
@@ -104,7 +98,7 @@ def build_star(
     ``as_of`` dates the organism versions that the run opens or closes.
     ``organism_state`` is the organism dimension before the run; by default the
     project's ``organism_versions``.  With ``keep=lazy`` every model stays a plan for the
-    caller to run; ``materialized_in`` writes the shared ones once.
+    caller to run; ``written_once`` writes the shared ones once.
     """
     state = feeds.organism_versions if organism_state is None else organism_state
     return Star(feeds, as_of, state, history, keep)

@@ -6,11 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from apiary.sources.storage import TableStore
+from apiary.sources.storage import CatalogTables
 
 
 def write_clustered(
-    store: TableStore, name: str, df: DataFrame, partition_column: str, sort_columns: Sequence[str]
+    store: CatalogTables, name: str, df: DataFrame, partition_column: str, sort_columns: Sequence[str]
 ) -> DataFrame:
     """Writes ``df`` partitioned into ``partition_column`` folders, rows sorted by
     ``sort_columns`` within each file; returns the table read back.
@@ -22,4 +22,4 @@ def write_clustered(
     the matching folders.
     """
     laid_out = df.repartitionByRange(*sort_columns).sortWithinPartitions(*sort_columns)
-    return store.replace(name, laid_out, partition_by=[partition_column])
+    return store.replace(name, laid_out, partition_by=partition_column)

@@ -1,151 +1,156 @@
-"""A folder of Parquet tables: appended raw tables and replaced derived tables.
+"""Tables of a catalog database that stay readable while they are written.
 
-Derived tables are never overwritten in place.  A replacement is written to a new
-version folder; readers take the newest version whose write committed (``_SUCCESS``),
-so a failed or half-written replacement is never seen and a plan may read the table it
-replaces.  After each write the table is also registered as a temporary view under its
-name, so ``spark.table(name)`` and SQL see the current version.  A store keeps the last two
-versions that it wrote of each table and removes its older ones.
+Readers use views.  Behind the view ``name`` stand up to two tables, ``name__a`` and
+``name__b``, and the view shows one of them:
 
-``NamedTables`` keeps tables in the catalog instead, for sessions that know only their names.
+* a replacement is written to the other one, and then the view is pointed at it.  That is
+  one change of one catalog entry, so a reader finds either the old rows or the new ones;
+* appended rows go to the table that the view shows, with a load number that the view does
+  not let through yet.  Pointing the view at the new number shows all of them at once.
+
+A write that stops halfway therefore shows nothing, and the next one makes up for it.  A
+query that began before a replacement can go on until the replacement after that starts.
+Sessions remember the files of tables that they have read: one that lives on while others write
+reads through ``CatalogTables``, or calls ``spark.catalog.refreshTable`` on the table.
+There may be one writer at a time, and any number of readers.
+
+Tables that grow hold each row once.  Every row is stored with a digest of its values, and
+the table is bucketed by it, so a load finds out which of its rows are new without moving
+the stored ones, and reads only their digests, only of the years that it holds itself.
 """
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from apiary.sources.files import file_system
-
-
-#: Asks every committer for the ``_SUCCESS`` file, whatever the cluster's default.
-MARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-KEPT_VERSIONS = 2
-
-
-class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._written: dict[str, list[str]] = {}
-
-    # -- file system -------------------------------------------------------
-    def _fs_path(self, path: str):
-        return file_system(self.spark, path)
-
-    def _exists(self, path: str) -> bool:
-        fs, p = self._fs_path(path)
-        return fs.exists(p)
-
-    def _committed_versions(self, name: str) -> list[str]:
-        fs, p = self._fs_path(f"{self.root}/{name}")
-        if not fs.exists(p):
-            return []
-        out = []
-        for status in fs.listStatus(p):
-            child = status.getPath()
-            if status.isDirectory() and child.getName().startswith("v="):
-                if fs.exists(child.suffix("/_SUCCESS")):
-                    out.append(child.toString())
-        return sorted(out)
-
-    # -- reading -----------------------------------------------------------
-    def location(self, name: str) -> str | None:
-        """Folder holding the current data of a table, or None if it was never written."""
-        versions = self._committed_versions(name)
-        if versions:
-            return versions[-1]
-        data = f"{self.root}/{name}/data"
-        return data if self._exists(data + "/_SUCCESS") else None
+from apiary.operators.relational import row_digest
 
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
-        loc = self.location(name)
-        if loc is None:
-            if schema is None:
-                return None
-            return self.spark.createDataFrame([], schema)
-        if schema is None:
-            return self.spark.read.parquet(loc)
-        return self.spark.read.schema(schema).parquet(loc).select(*[f.name for f in schema.fields])
+SLOTS = ("a", "b")
+DIGEST, LOAD = "row_digest", "load_number"
 
-    # -- writing -----------------------------------------------------------
-    def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Appends rows to a raw table (files are added; nothing is rewritten)."""
-        path = f"{self.root}/{name}/data"
-        df.write.mode("append").options(**MARKED).parquet(path)
-        out = self.spark.read.parquet(path)
-        out.createOrReplaceTempView(name)
-        return out
-
-    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Writes a new version of a derived table and points readers at it."""
-        version = f"v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.root}/{name}/{version}"
-        writer = df.write.mode("errorifexists").options(**MARKED)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        out = self.spark.read.parquet(path)
-        out.createOrReplaceTempView(name)
-        own = self._written.setdefault(name, [])
-        own.append(path)
-        while len(own) > KEPT_VERSIONS:
-            fs, old = self._fs_path(own.pop(0))
-            fs.delete(old, True)
-        return out
-
-
-class NamedTables(TableStore):
-    """Tables of a catalog database, written in one run and then published together.
-
-    Until ``publish``, readers of the database see the tables of the run before.  A published
-    table takes the place of the one with its name, whose data the catalog removes.
+
+class CatalogTables:
+    """The tables of one database, by default of a new one.
+
+    The catalog decides how long they last: with a metastore they outlive the application.
+    ``buckets`` applies to growing tables that are yet to be created.
     """
 
-    def __init__(self, spark: SparkSession, database: str):
-        self.spark, self.database, self.run = spark, database, uuid.uuid4().hex[:12]
-        self.tables: list[str] = []
-        if not spark.catalog.databaseExists(database):
+    def __init__(self, spark: SparkSession, database: str | None = None, buckets: int = 8):
+        self.spark, self.buckets = spark, buckets
+        self.database = database or f"run_{uuid.uuid4().hex[:12]}"
+        if not spark.catalog.databaseExists(self.database):
             folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{folder}/{database}-{self.run}.db'")
+            spark.sql(f"CREATE DATABASE `{self.database}` LOCATION '{folder}/{self.database}-{uuid.uuid4().hex[:12]}.db'")
 
-    def _own(self, name: str) -> str:
-        return f"`{self.database}`.`{name}__{self.run}`"
+    def _path(self, name: str) -> str:
+        return f"`{self.database}`.`{name}`"
 
-    def location(self, name: str) -> str | None:
-        return self._own(name) if name in self.tables else None
+    def exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self._path(name))
+
+    def _shown(self, name: str) -> str | None:
+        """The table that the view shows."""
+        if not self.exists(name):
+            return None
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._path(name)}").where("col_name = 'View Text'").first()
+        return next(f"{name}__{slot}" for slot in SLOTS if self._path(f"{name}__{slot}") in described["data_type"])
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
-        if name in self.tables:
-            return self.spark.table(self._own(name))
+        """The rows of a table; if it was never written, none with a schema, and no table without."""
+        if self.exists(name):
+            self._refresh(name)
+            return self.spark.table(self._path(name))
         return None if schema is None else self.spark.createDataFrame([], schema)
 
-    def append(self, name: str, df: DataFrame) -> DataFrame:
-        return self._write(name, df.write.mode("append"))
-
-    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Writes a table of this run; each can be written once."""
-        writer = df.write.mode("errorifexists")
-        return self._write(name, writer.partitionBy(*partition_by) if partition_by else writer)
-
-    def _write(self, name: str, writer: DataFrameWriter) -> DataFrame:
-        writer.format("parquet").saveAsTable(self._own(name))
-        if name not in self.tables:
-            self.tables.append(name)
-        return self.spark.table(self._own(name))
-
-    def publish(self) -> None:
-        """Gives every table of this run its plain name."""
-        while self.tables:
-            name = self.tables[-1]
-            self.spark.sql(f"DROP TABLE IF EXISTS `{self.database}`.`{name}`")
-            self.spark.sql(f"ALTER TABLE {self._own(name)} RENAME TO `{self.database}`.`{name}`")
-            self.tables.pop()
-
-    def discard(self) -> None:
-        """Drops the tables of this run that were not published."""
-        while self.tables:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._own(self.tables.pop())}")
+    def _refresh(self, name: str) -> None:
+        """Makes this session see files that other sessions wrote."""
+        for slot in SLOTS:
+            if self.exists(f"{name}__{slot}"):
+                self.spark.catalog.refreshTable(self._path(f"{name}__{slot}"))
+
+    def define(self, name: str, query: str) -> DataFrame:
+        """A view by a query, in which other tables of the database stand in braces."""
+        named = re.sub(r"\{(\w+)\}", lambda m: self._path(m[1]), query)
+        return self._point(name, named)
+
+    # -- writing -----------------------------------------------------------
+
+    def replace(self, name: str, df: DataFrame, partition_by: str | None = None, grows: bool = False) -> DataFrame:
+        """Replaces all rows of a table; ``df`` may read the rows that it replaces.
+
+        ``partition_by`` and ``grows`` count when the table is first written.  A table that
+        ``grows`` can be appended to, and its rows must differ.  Tables keep their columns for good.
+        """
+        other = f"{name}__{SLOTS[self._shown(name) == f'{name}__{SLOTS[0]}']}"
+        self._create(other, df.schema, partition_by, grows)
+        load = self._write(other, self._digested(df) if grows else df, overwrite=True)
+        return self._show(name, other, df.columns, load if grows else None)
+
+    def append_new(self, name: str, df: DataFrame, year: str | None = None, small: bool = False) -> DataFrame:
+        """Adds the rows that a table does not hold yet, NULLs equal; returns the table.
+
+        Adding the same rows again changes nothing.  ``year`` names the column that the table
+        is partitioned by; stored rows of other years than the new ones are not read.  A table
+        that is ``small`` for good has one bucket.
+        """
+        table = self._shown(name) or f"{name}__{SLOTS[0]}"
+        self._create(table, df.schema, year, grows=True, buckets=1 if small else self.buckets)
+        return self._show(name, table, df.columns, self._write(table, self._not_stored(table, df, year), overwrite=False))
+
+    def _not_stored(self, table: str, df: DataFrame, year: str | None) -> DataFrame:
+        """The distinct rows that a table does not hold, with their digests.
+
+        This looks at all its rows, also those of a load that was stopped and is not shown.
+        """
+        stored = self.spark.table(self._path(table))
+        if year:
+            years = [row[0] for row in df.select(year).distinct().collect()]
+            stored = stored.where(F.col(year).isin([y for y in years if y is not None]) | F.lit(None in years) & F.col(year).isNull())
+        return self._digested(df.distinct()).join(stored.select(DIGEST), DIGEST, "left_anti")
+
+    def last_load(self, name: str) -> int:
+        """The number of the load that the view shows last; 0 for a table that was never written."""
+        if not self.exists(name):
+            return 0
+        return self.spark.table(self._path(self._shown(name))).agg(F.max(LOAD)).first()[0] or 0
+
+    def loaded(self, name: str, after: int = 0, until: int | None = None) -> DataFrame:
+        """The rows of a growing table that came after a load, and until another."""
+        rows = self.spark.table(self._path(self._shown(name))).where(F.col(LOAD) > after)
+        return (rows if until is None else rows.where(F.col(LOAD) <= until)).select(*self.read(name).columns)
+
+    def _create(self, table: str, schema: T.StructType, partition_by: str | None, grows: bool, buckets: int | None = None) -> None:
+        columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name != partition_by]
+        layout = ""
+        if grows:
+            columns += [f"{DIGEST} binary", f"{LOAD} bigint"]
+            layout = f" CLUSTERED BY ({DIGEST}) INTO {buckets or self.buckets} BUCKETS"
+        if partition_by:
+            columns.append(f"`{partition_by}` {schema[partition_by].dataType.simpleString()}")
+            layout = f" PARTITIONED BY (`{partition_by}`){layout}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._path(table)} ({', '.join(columns)}) USING parquet{layout}")
+
+    def _digested(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(DIGEST, F.unhex(row_digest(df))).repartition(self.buckets, DIGEST)
+
+    def _write(self, table: str, df: DataFrame, overwrite: bool) -> int:
+        load = time.time_ns() // 1000
+        target = self.spark.table(self._path(table)).columns
+        df.withColumn(LOAD, F.lit(load)).select(*[f"`{c}`" for c in target]).write.insertInto(self._path(table), overwrite=overwrite)
+        self.spark.catalog.refreshTable(self._path(table))
+        return load
+
+    def _show(self, name: str, table: str, columns: list[str], load: int | None) -> DataFrame:
+        rows = f"SELECT {', '.join(f'`{c}`' for c in columns)} FROM {self._path(table)}" + (f" WHERE {LOAD} <= {load}" if load else "")
+        return self._point(name, rows)
+
+    def _point(self, name: str, query: str) -> DataFrame:
+        self.spark.sql(f"{'ALTER' if self.exists(name) else 'CREATE'} VIEW {self._path(name)} AS {query}")
+        return self.spark.table(self._path(name))

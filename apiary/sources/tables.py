@@ -6,12 +6,24 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from apiary.session import new_run_folder
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Reads one Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """Writes ``df`` once to the shared checkpoint folder and reads it back.
+
+    Later steps start from the files, so a lost executor costs only its own tasks.
+    """
+    path = new_run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class FeedTables:
     """Inputs of the warehouse.

@@ -6,7 +6,7 @@ import pytest
 
 from apiary.operators.cleaning import clean_occurrences, clean_samples
 from apiary.plans import forecast, loads, reports, revisions
-from apiary.sources.storage import TableStore
+from apiary.sources.storage import CatalogTables
 from tests.rows import LANDING, sample, sighting, sightings, survey
 
 
@@ -41,7 +41,7 @@ def test_a_correction_replaces_the_record_however_files_are_merged(spark, tmp_pa
         "a": [seen(1, "5"), seen(2, "1"), seen(3, "4")],
         "b": [seen(1, "7"), seen(3, "0")],  # a count of 0 is rejected and corrects nothing
         "c": [seen(1, "5")]}  # the first file's record, sent again
-    log, store = landed(spark, "a", "b", "c"), TableStore(spark, f"file:{tmp_path}/store")
+    log, store = landed(spark, "a", "b", "c"), CatalogTables(spark)
     if order is None:
         everything = [{**r, "landing_file": name} for name, part in rows.items() for r in part]
         current = revisions.merge_revisions(store, sightings(spark, everything), log)

@@ -8,8 +8,7 @@ from apiary import domain
 from apiary.operators.quality import check_accepted_values, check_not_null, check_unique
 from apiary.operators.relational import new_rows_only, replace_by_key
 from apiary.plans.warehouse import refresh, warehouse_quality_report
-from apiary.sources.storage import TableStore
-from apiary.session import new_run_folder
+from apiary.sources.storage import CatalogTables
 from tests.rows import NOW, sample, sighting, sightings, survey
 
 
@@ -29,7 +28,7 @@ def test_refresh_twice_equals_once(spark):
     s = survey(spark, [sample("2024", "1", "January", "AL", "Lee", "2", None, abpv="<5")])
     g = sightings(spark, [sighting(1, "2024-01-05", "3", "Alabama", "Lee", "30.5", "-85.5")])
     state = spark.createDataFrame([], domain.ORGANISM_SCHEMA)
-    store = TableStore(spark, new_run_folder(spark, "test-refresh"))
+    store = CatalogTables(spark)
     first = {k: sorted(map(tuple, v.collect())) for k, v in refresh(store, s, g, state, NOW).items()}
     second = {k: sorted(map(tuple, v.collect())) for k, v in refresh(store, s, g, state, NOW).items()}
     assert first == second

@@ -6,7 +6,7 @@ import pytest
 
 from apiary.operators.cleaning import clean_occurrences, clean_samples, quarantine_occurrences, quarantine_samples
 from apiary.plans import loads, reports, snapshot, staging
-from apiary.sources.storage import TableStore
+from apiary.sources.storage import CatalogTables
 from tests.rows import LANDING, sample, sighting, sightings, survey
 
 
@@ -68,7 +68,7 @@ def test_snapshot_holds_the_latest_file(spark, tmp_path):
         filed(sample("2023", "2", "February", "AL", "Lee", "2"), "z.csv"), filed(sample("2024", "2", "February", "AL", "Pike", None), "a.csv"),
         filed(sample("2024", "2", "February", "AL", None, "5"), "a.csv")])
     log = spark.createDataFrame([("z.csv", "aphis", at(1), 1, None, None), ("a.csv", "aphis", at(2), 1, None, None), ("x.tsv", "gbif", at(3), 1, None, None)], LANDING)
-    store = TableStore(spark, f"file:{tmp_path}/lake")
+    store = CatalogTables(spark)
     found = snapshot.publish(store, snapshot.snapshot_lines(lines, log)).collect()
     assert [(r.sampling_county, r.varroa_per_100_bees, r.line_no) for r in found] == [("Pike", None, 3)]
     wrong = survey(spark, [sample("2024", "2", "February", "AL", "Lee", "many")])
