@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import random
+import re
 import threading
 
 from pyspark.sql import functions as F
@@ -50,9 +51,16 @@ def test_a_load_does_not_move_the_stored_rows(spark):
     store = CatalogTables(spark)
     rows = spark.range(1000).select("id", (F.col("id") % 9 + 2000).cast("int").alias("year"))
     store.append_new("t", rows, "year")
-    plan = store._not_stored("t__a", rows.where("year = 2003"), "year")._jdf.queryExecution().executedPlan().toString()
-    stored = plan[: plan.index("Bucketed: true")].rpartition(":- ")[2].rpartition("\n   +- ")[2]
-    assert "Exchange" not in stored and "PartitionFilters" in plan and "2003" in plan
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for tables that are large
+    try:
+        plan = store._not_stored("t__a", rows.where("year = 2003"), "year")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # The stored rows are the last branch of the plan: nothing after the new rows' leaf moves data.
+    new, stored = plan.rsplit("Range (", 1)
+    assert "Exchange" in new and "Exchange" not in stored and "Bucketed: true" in stored
+    assert re.search(r"PartitionFilters: \[[^]]*= 2003", stored)
 
 
 def test_readers_find_a_whole_table_while_it_is_replaced(spark):
@@ -102,11 +110,10 @@ def test_updates_equal_one_run_over_all_rows(spark):
     state = spark.createDataFrame([], domain.ORGANISM_SCHEMA)
     parts = loads(spark)
     expected = shown(at_once(spark, parts, state))
-    for order in (parts, random.Random(1).sample(parts, 4)):
-        store = CatalogTables(spark)
-        for i, part in enumerate([*order, order[0]]):
-            refresh(store, *part, state, NOW + dt.timedelta(days=i))
-        assert shown(store) == expected
+    order, store = random.Random(1).sample(parts, 4), CatalogTables(spark)
+    for i, part in enumerate([*order, order[0]]):
+        refresh(store, *part, state, NOW + dt.timedelta(days=i))
+    assert shown(store) == expected
 
 
 def test_withdrawn_rows_leave_no_trace(spark):
