@@ -22,7 +22,6 @@ import struct
 from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
@@ -83,10 +82,10 @@ def tokenized(docs: DataFrame, ranks_file: str, end_id: int = END_ID) -> DataFra
     """Replaces ``text`` by ``ids`` (16-bit numbers) with ``end_id`` at the end; null texts are empty."""
     end = int(end_id).to_bytes(2, "little")
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("binary")
+    def encode(texts: pa.Array) -> pa.Array:
         coder = _tokenizer(ranks_file)
-        return pd.Series([coder.encode(x) + end for x in texts], dtype=object)
+        return pa.array([coder.encode(x.as_py()) + end for x in texts], pa.binary())  # one text in memory at a time
 
     return docs.withColumn("ids", encode(F.coalesce("text", F.lit("")))).drop("text")
 
@@ -208,9 +207,9 @@ def by_content(rests: DataFrame, idf: np.ndarray, shards: int) -> DataFrame:
     times = np.random.default_rng(0).exponential(size=(MIN_HASHES, 1 << 16)) / idf
     order = np.ascontiguousarray(times.argsort(axis=1).argsort(axis=1).T.astype(">u2"))  # places of a token in each order
 
-    @F.pandas_udf("binary")
-    def min_hashes(rests: pd.Series) -> pd.Series:
-        return pd.Series([order[np.frombuffer(x, "<u2")].min(axis=0).tobytes() for x in rests], dtype=object)
+    @F.arrow_udf("binary")
+    def min_hashes(rests: pa.Array) -> pa.Array:
+        return pa.array([order[np.frombuffer(x.as_buffer(), "<u2")].min(axis=0).tobytes() for x in rests], pa.binary())
 
     keyed = rests.withColumns({"near": min_hashes("ids"), "any": F.xxhash64(F.monotonically_increasing_id())})
     return keyed.repartitionByRange(shards, "near", "any").drop("near", "any")
