@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apiary.session import new_run_folder
+from apiary.sources.tables import saved
+
+__all__ = ["WORD", "fold", "labelled_sample", "saved", "utf8_words"]
 
 #: A word: a run of characters other than ASCII white space, as a regular expression for
 #: Spark and for Python.  ``bytes.split()`` cuts UTF-8 text at exactly the same places.
@@ -17,17 +19,6 @@ def utf8_words(text: str) -> list[bytes]:
     return text.encode("utf-8", "replace").split()
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
-    """Writes ``df`` once to the cluster's shared checkpoint folder and reads it back.
-
-    Later steps start from the files, so a lost executor costs only its own tasks.
-    """
-    spark: SparkSession = df.sparkSession
-    path = new_run_folder(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def fold(key: Column, folds: int) -> Column:
     """The fold of a row: CRC-32 of its key as text, modulo ``folds`` (null keys: fold of '')."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % folds
