@@ -1,11 +1,17 @@
 """Scores texts for abuse, misspelled terms included.
 
 The terms are learned from labelled documents: beginnings of words that abusive documents
-use far more often than others, whole families of words (one stem with many endings) included.  They form a trie, and the trie is intersected with the
-Levenshtein automaton for one edit.  The result is a single transition table that reads a
-word and tells whether it begins with a term, with a term in which one letter is wrong,
-missing or added, or with neither.  Numpy runs it over all words of a batch at once, and
-most words leave it after two or three letters.
+use far more often than others, whole families of words (one stem with many endings) included.
+They form a trie, and the trie is intersected with the Levenshtein automaton for one edit.
+The result is a single transition table that reads a word and tells whether it begins with
+a term, whether it is a misspelled one, or neither.  Numpy runs it over all words of a batch
+at once, and most words leave it after a few letters.
+
+A word is a misspelled term if one letter is wrong, missing or added.  A long term can have
+any ending then; a short one has to be the whole word.  A digit or sign between two letters
+counts as a wrong letter.  Words that texts without abuse use as well, such as a common word
+that differs from a term by one letter, are ordinary and no misspellings.  A term that
+many ordinary words look like is looked for in its right spelling only.
 
 Around every hit a context window tells abuse from quotation: a term inside quotation
 marks, or after a word of reporting such as "called", is evidence of a quotation.  Logistic
@@ -16,20 +22,23 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator, Set
 from functools import cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apiary.llm.common import labelled_sample
 
-#: Lengths of the beginnings of words that can become terms; terms with one wrong letter
-#: are looked for from ``FUZZY_LETTERS`` letters on.
+#: Lengths of the beginnings of words that can become terms.
 TERM_LETTERS = range(4, 9)
-FUZZY_LETTERS = 6
+#: Misspelled terms of this length can have any ending; shorter ones are compared with whole words.
+LONG_TERM = 6
+#: Ordinary words that may look like a term whose misspellings are looked for.
+MAX_LOOK_ALIKES = 5
 MAX_TERMS = 200
 #: Uses of a term in one document that count, so that no single document makes a term.
 MAX_USES = 3
@@ -41,19 +50,27 @@ CONTEXT = 60
 #: Characters that a task turns into numbers at once.
 CHUNK_CHARS = 1 << 20
 
+#: What stands for a letter when it is between two letters.
+SIGNS = "0123456789@$!*#+"
+
 _WORD = re.compile(r"[^\W\d_]+")
+_WORD_WITH_SIGNS = re.compile(rf"[^\W\d_]+(?:[{re.escape(SIGNS)}][^\W\d_]+)*")
 _OPENED = re.compile(r"[\"“„«‘][^\"”“»’]*$")
 _CLOSED = re.compile(r"^[^\"“„«‘]*[\"”“»’]")
 _REPORTED = re.compile(r"\b(?:said|says|called|calls|wrote|quotes?|quoted|words?|terms?|slurs?)\b[\s:,]*$")
 
 NONE, EXACT, FUZZY = 0, 1, 2
+#: Column of a sign before its neighbours are known.
+_SIGN = 0xFFFF
 
 
 class TermAutomaton:
     """The terms' trie intersected with the Levenshtein automaton for one edit, made
-    deterministic.  The first letter of a word has to be right."""
+    deterministic.  Words in ``ordinary`` are never taken for misspelled terms, and terms in
+    ``exact_only`` have no misspellings."""
 
-    def __init__(self, terms: list[str]):
+    def __init__(self, terms: list[str], ordinary: Set[str] = frozenset(), exact_only: Set[str] = frozenset()):
+        self.ordinary, self.inexact = ordinary, set()
         self.next: list[dict[str, int]] = [{}]
         self.depth, ends = [0], set()
         for term in terms:
@@ -64,17 +81,19 @@ class TermAutomaton:
                     self.next.append({})
                     self.depth.append(self.depth[node] + 1)
                 node = self.next[node][c]
+                if term not in exact_only:
+                    self.inexact.add(node)
             ends.add(node)
         letters = sorted({c for edges in self.next for c in edges})
         #: 0 ends a word, 1 is any letter that no term has.
         self.column = {c: i + 2 for i, c in enumerate(letters)}
         # States are sets of (node, edits); the first three are final answers.
-        states = {frozenset(): NONE, frozenset({"exact"}): EXACT, frozenset({"fuzzy"}): FUZZY, frozenset({(0, 0)}): 3}
-        rows, todo = {NONE: NONE, EXACT: EXACT, FUZZY: FUZZY}, [frozenset({(0, 0)})]
-        table = [np.full(len(letters) + 2, s) for s in rows]
+        start = frozenset(self._with_missing({(0, 0)}))
+        states, todo = {frozenset(): NONE, frozenset({"exact"}): EXACT, frozenset({"fuzzy"}): FUZZY, start: 3}, [start]
+        table = [np.full(len(letters) + 2, s) for s in (NONE, EXACT, FUZZY)]
         while todo:
             state = todo.pop(0)
-            seen = {c for x in state if x != "fuzzy" for c in self._letters(x[0])}
+            seen = {c for x in state if x != "fuzzy" for c in self.next[x[0]]}
             row = np.empty(len(letters) + 2, np.int64)
             for c in [None, *sorted(seen)]:
                 after = self._step(state, c, ends)
@@ -87,38 +106,43 @@ class TermAutomaton:
                     row[self.column[c]] = states[after]
             table.append(row)
         self.table = np.array(table, np.int32)
-        self.answer = np.array([EXACT if "exact" in s else FUZZY if "fuzzy" in s else NONE for s in states], np.int8)
+        misspelled = {"fuzzy"} | {(node, 1) for node in ends}
+        self.answer = np.array([EXACT if "exact" in s else FUZZY if s & misspelled else NONE for s in states], np.int8)
+
+    def _with_missing(self, state: set) -> set:
+        """The state, and what it is if the next letter is missing."""
+        return state | {(child, 1) for x in state if x != "fuzzy" and not x[1] for child in self._inexact_after(x[0])}
 
-    def _letters(self, node: int) -> set[str]:
-        return set(self.next[node]) | {c for child in self.next[node].values() for c in self.next[child]}
+    def _inexact_after(self, node: int) -> set[int]:
+        return self.inexact.intersection(self.next[node].values())
 
     def _step(self, state: frozenset, c: str | None, ends: set[int]) -> frozenset:
         after = {"fuzzy"} & state
         for node, edits in (x for x in state if x != "fuzzy"):
-            edges = self.next[node]
-            if c in edges:
-                after.add((edges[c], edits))
-            if not edits and node:
-                after.add((node, 1))
-                for child in edges.values():
-                    after.add((child, 1))
-                    if c in self.next[child]:
-                        after.add((self.next[child][c], 1))
+            child = self.next[node].get(c)
+            if child and (not edits or child in self.inexact):
+                after.add((child, edits))
+            if not edits and self._inexact_after(node):  # an added letter, or a wrong one
+                after |= {(node, 1), *((child, 1) for child in self._inexact_after(node))}
+        after = self._with_missing(after)
         if any((node, 0) in after for node in ends):
             return frozenset({"exact"})
-        if any((node, 1) in after and self.depth[node] >= FUZZY_LETTERS for node in ends):
+        if any((node, 1) in after and self.depth[node] >= LONG_TERM for node in ends):
             after.add("fuzzy")
         if "fuzzy" in after:  # only an exact term can still change the answer
             after = {x for x in after if x == "fuzzy" or not x[1]}
         return frozenset(after)
 
     def hits(self, codes: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts of the words that begin with a term, and whether each is exact or fuzzy.
+        """Starts of the words that hold a term, and whether each is exact or misspelled.
 
         ``codes`` are the code points of lower-case text, ``columns`` maps them to columns.
         """
         column = np.append(columns[codes], 0)
+        signs = np.flatnonzero(column == _SIGN)
+        column[signs] = 0
         at = np.flatnonzero((column[:-1] > 0) & (np.append(0, column[:-2]) == 0))
+        column[signs[(column[signs - 1] > 0) & (column[signs + 1] > 0)]] = 1
         start, state = at, np.full(len(at), 3, np.int32)
         found, kinds = [], []
         while len(at):
@@ -138,10 +162,15 @@ class TermAutomaton:
 
 
 @cache
+def _alphabetic() -> np.ndarray:
+    return np.fromiter((chr(i).isalpha() for i in range(0x110000)), np.uint16, 0x110000)
+
+
 def _letter_columns(letters: str) -> np.ndarray:
-    columns = np.fromiter((chr(i).isalpha() for i in range(0x110000)), np.uint8, 0x110000)
+    columns = _alphabetic().copy()
     for i, c in enumerate(letters):
         columns[ord(c)] = i + 2
+    columns[[ord(c) for c in SIGNS]] = _SIGN
     return columns
 
 
@@ -151,11 +180,10 @@ def is_quoted(text: str, at: int) -> bool:
     return bool(_OPENED.search(before) and _CLOSED.search(after) or _REPORTED.search(before))
 
 
-def abuse_counts(texts: list[str], automaton: TermAutomaton) -> np.ndarray:
-    """A row per text: exact and misspelled terms used, terms quoted, and terms used per word,
-    all on a logarithmic scale."""
+def term_hits(texts: list[str], automaton: TermAutomaton) -> Iterator[tuple[int, str, int, int]]:
+    """The terms in the texts: number of the text, the text in lower case, place, and kind."""
     columns = _letter_columns("".join(automaton.column))
-    out, first = np.zeros((len(texts), 4)), 0
+    first = 0
     while first < len(texts):
         part, size = [], 0
         while first + len(part) < len(texts) and size < CHUNK_CHARS:
@@ -164,13 +192,31 @@ def abuse_counts(texts: list[str], automaton: TermAutomaton) -> np.ndarray:
         joined = "\n".join(part)
         starts = np.cumsum([0, *(len(x) + 1 for x in part)])
         found, kinds = automaton.hits(np.frombuffer(joined.encode("utf-32-le", "replace"), np.uint32), columns)
-        for at, kind, doc in zip(found.tolist(), kinds.tolist(), (np.searchsorted(starts, found, "right") - 1).tolist()):
-            text, row = part[doc], out[first + doc]
-            row[2 if is_quoted(text, at - int(starts[doc])) else kind - 1] += 1
-        for i in np.flatnonzero(out[first : first + len(part)].any(axis=1)):
-            row = out[first + i]
-            row[3] = 100 * (row[0] + row[1]) / max(1, len(part[i].split()))
+        docs = np.searchsorted(starts, found, "right") - 1
+        for doc, at, kind in zip(docs.tolist(), (found - starts[docs]).tolist(), kinds.tolist()):
+            if kind == EXACT or word_at(part[doc], at) not in automaton.ordinary:
+                yield first + doc, part[doc], at, kind
         first += len(part)
+
+
+def word_at(text: str, at: int) -> str:
+    return _WORD_WITH_SIGNS.match(text, at)[0]
+
+
+def abuse_counts(texts: list[str], automaton: TermAutomaton) -> np.ndarray:
+    """A row per text: terms used, how many of them are misspelled, terms quoted, and terms
+    used per word, all on a logarithmic scale.
+
+    A misspelled term counts as a use, so it tells of abuse even if no labelled text has one.
+    """
+    out = np.zeros((len(texts), 4))
+    for i, text, at, kind in term_hits(texts, automaton):
+        if is_quoted(text, at):
+            out[i, 2] += 1
+        else:
+            out[i, :2] += 1, kind == FUZZY
+    for i in np.flatnonzero(out[:, 0]):
+        out[i, 3] = 100 * out[i, 0] / max(1, len(texts[i].split()))
     return np.log1p(out)
 
 
@@ -191,6 +237,12 @@ def _term_counts(batches):
         names=["term", "abusive", "other"])
 
 
+def _lift(sample: DataFrame) -> Column:
+    """How many times more frequent something is in abusive texts (``abusive`` uses) than in others (``other``)."""
+    texts = dict(sample.groupBy("label").count().collect())
+    return F.col("abusive") / max(1, texts.get(1, 0)) / ((F.col("other") + 0.5) / max(1, texts.get(0, 0)))
+
+
 def learned_terms(sample: DataFrame) -> list[str]:
     """Terms from labelled texts (``text``, ``label``), the strongest first, ``MAX_TERMS`` at most.
 
@@ -198,10 +250,7 @@ def learned_terms(sample: DataFrame) -> list[str]:
     """
     counts = sample.select("text", "label").mapInArrow(_term_counts, "term string, abusive long, other long").groupBy("term").agg(
         F.sum("abusive").alias("abusive"), F.sum("other").alias("other"))
-    texts = dict(sample.groupBy("label").count().collect())
-    if not texts.get(1):
-        return []
-    lift = F.col("abusive") / texts[1] / ((F.col("other") + 0.5) / max(1, texts.get(0, 0)))
+    lift = _lift(sample)
     rows = counts.where("abusive > 0").select("term", lift.alias("lift"), (F.col("abusive") * F.log(lift)).alias("evidence")).where(
         (F.col("lift") >= MIN_LIFT) & (F.col("evidence") >= MIN_EVIDENCE)).orderBy(
         F.desc("evidence"), F.desc(F.length("term")), "term").limit(20 * MAX_TERMS).collect()
@@ -212,6 +261,33 @@ def learned_terms(sample: DataFrame) -> list[str]:
     return terms
 
 
+def ordinary_words(sample: DataFrame, automaton: TermAutomaton) -> frozenset[str]:
+    """Words of the labelled texts that look like misspelled terms, but that texts without abuse use too."""
+
+    def look_alikes(batches):
+        for batch in batches:
+            labels = batch.column("label").to_pylist()
+            hits = term_hits(batch.column("text").to_pylist(), automaton)
+            found = {(i, word_at(text, at)) for i, text, at, kind in hits if kind == FUZZY}
+            yield pa.RecordBatch.from_pylist(
+                [{"word": word, "abusive": labels[i], "other": 1 - labels[i]} for i, word in found],
+                pa.schema([("word", pa.string()), ("abusive", pa.int64()), ("other", pa.int64())]))
+
+    found = sample.select("text", F.col("label").cast("long")).mapInArrow(look_alikes, "word string, abusive long, other long").groupBy("word").agg(
+        F.sum("abusive").alias("abusive"), F.sum("other").alias("other"))
+    return frozenset(r.word for r in found.where((F.col("other") > 0) & (_lift(sample) < MIN_LIFT)).collect())
+
+
+def fitted_automaton(sample: DataFrame) -> TermAutomaton:
+    """The automaton of the terms and ordinary words of labelled texts (``text``, ``label``)."""
+    terms = learned_terms(sample)
+    if not terms:
+        return TermAutomaton([])
+    ordinary = ordinary_words(sample, TermAutomaton(terms))
+    look_alikes = lambda term: sum(1 for _ in term_hits(sorted(ordinary), TermAutomaton([term])))
+    return TermAutomaton(terms, ordinary, {term for term in terms if look_alikes(term) > MAX_LOOK_ALIKES})
+
+
 def fitted_weights(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
     """Weights of a logistic regression, the constant first (Newton's method)."""
     x = np.column_stack([np.ones(len(x)), x])
@@ -235,7 +311,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_00
     rows all stay.  Without labels every score is 0.
     """
     sample = labelled_sample(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), labels, max_labelled)
-    automaton = TermAutomaton(learned_terms(sample))
+    automaton = fitted_automaton(sample)
 
     @F.pandas_udf("array<double>")
     def counts(texts: pd.Series) -> pd.Series:

@@ -214,40 +214,47 @@ def test_copies_of_a_text_do_not_share_a_window(spark):
 
 def test_term_automaton():
     automaton = toxicity.TermAutomaton(["rascal", "scoundre", "oafs"])
-    counts = lambda text: np.expm1(toxicity.abuse_counts([text], automaton)[0]).round().astype(int)[:3].tolist()
+    counts = lambda text, automaton=automaton: np.expm1(toxicity.abuse_counts([text], automaton)[0]).round().astype(int)[:3].tolist()
     assert counts("You RASCAL, you scoundrel") == [2, 0, 0]
-    assert counts("a rasscal, a rascl, a rasxal") == [0, 3, 0]
-    assert counts("brascal escal rafter miscellany") == [0, 0, 0]
+    assert counts("a rasscal, a rascl, a rasxal, a r4scal, a bascals") == [5, 5, 0]
+    assert counts("oaf oofs o@fs aofs, 0afs") == [4, 4, 0]
+    assert counts("escal rafter miscellany loafing oafish 5 r4 4") == [0, 0, 0]
+    assert counts("oofs oaffs rasxal", toxicity.TermAutomaton(["rascal", "oafs"], {"oofs"})) == [2, 2, 0]
+    assert counts("oofs oafs rasxal", toxicity.TermAutomaton(["rascal", "oafs"], exact_only={"oafs"})) == [2, 1, 0]
     assert counts('he was called "rascal" once') == [0, 0, 1]
     assert counts("") == [0, 0, 0]
 
 
-def least_edits(word, term):
-    """Fewest edits between ``term`` and a beginning of ``word``, the first letters being equal."""
-    if word[:1] != term[0]:
-        return len(term)
-    row = list(range(len(term)))
+def least_edits(word, term, whole):
+    """Fewest edits between ``term`` and ``word``, or a beginning of ``word``."""
+    row = list(range(len(term) + 1))
     best = row[-1]
-    for c in word[1:]:
+    for c in word:
         before, row = row, [row[0] + 1]
-        for j, t in enumerate(term[1:]):
+        for j, t in enumerate(term):
             row.append(min(before[j + 1] + 1, row[j] + 1, before[j] + (c != t)))
         best = min(best, row[-1])
-    return best
+    return row[-1] if whole else best
 
 
 def test_term_automaton_finds_what_edit_distance_finds():
-    rng, terms = random.Random(5), ["abcabc", "bacaba", "ccabca"]
-    automaton = toxicity.TermAutomaton(terms)
-    for _ in range(500):
-        word = "".join(rng.choice("abcd") for _ in range(rng.randrange(5, 10)))
-        exact, fuzzy, _, _ = toxicity.abuse_counts([word], automaton)[0]
-        if exact:
-            assert word.startswith(tuple(terms))
-        elif fuzzy:
-            assert min(least_edits(word, t) for t in terms) == 1
-        else:
-            assert not word.startswith(tuple(terms))
+    rng, terms = random.Random(5), ["abcabc", "bacaba", "ccabca", "abba", "cabac"]
+    automaton, seen = toxicity.TermAutomaton(terms), Counter()
+    for _ in range(3000):
+        word = rng.choice(["", *terms]) + "".join(rng.choice("abcd") for _ in range(rng.randrange(1, 4)))
+        at = rng.randrange(len(word))
+        word = word[:at] + rng.choice("abcd") * rng.randrange(3) + word[at + rng.randrange(2) :] or "a"
+        if len(word) > 2 and rng.random() < 0.3:
+            at = rng.randrange(1, len(word) - 1)
+            word = word[:at] + rng.choice("07@$") + word[at + 1 :]
+        uses, misspelled, _, _ = toxicity.abuse_counts([word], automaton)[0] > 0
+        parts = [word, *re.split(r"\W|\d", word)[1:]]  # a word may also begin after a sign
+        exact = any(part.startswith(tuple(terms)) for part in parts)
+        near = any(least_edits(part, t, len(t) < 6) <= 1 for part in parts for t in terms)
+        assert uses == (exact or near), word
+        assert exact or misspelled == near, word
+        seen[exact, near] += 1
+    assert min(seen[False, True], seen[False, False], seen[True, True]) > 20
 
 
 def test_toxicity_without_labels_or_rows(spark):
@@ -286,6 +293,15 @@ def test_terms_cover_families_of_words(spark):
     assert toxicity.learned_terms(sample) == ["flumpo"]
 
 
+def test_common_words_are_no_misspelled_terms(spark):
+    """One common word is a letter away from the first made-up insult, seven from the second."""
+    common = ["glark", "vomps", *(f"vomp{c}" for c in "aeiouy")]
+    texts = [(f"{words(20, i)} you glork you vompt", 1) for i in range(30)] + [(f"{words(20, i)} {common[i % 8]}", 0) for i in range(200)]
+    automaton = toxicity.fitted_automaton(spark.createDataFrame(texts, "text string, label int"))
+    uses = lambda text: round(np.expm1(toxicity.abuse_counts([text], automaton)[0, 0]))
+    assert [uses(x) for x in ("glork", "vompt", "glirk", "gl0rk", "glark", "vompx", "vompa")] == [1, 1, 1, 1, 0, 0, 0]
+
+
 def test_quality_classifier_on_texts_it_has_not_seen(spark):
     """Good texts draw on one set of made-up words, junk on another and repeats itself."""
     good = lambda i: i % 3 > 0
