@@ -327,10 +327,14 @@ def test_chat_layouts_and_round_trip(spark):
         {"conversations": [{"from": "human", "value": "a"}, {"from": "gpt", "value": None}]},
         {"prompt": "p", "response": "r"}, {"prompt": "p", "completion": "c"}, {"system": "s", "prompt": "p", "response": "r"},
         {"instruction": "i", "output": "o"}, {"instruction": "i", "input": "x", "output": "o"}, {"something": 1}, None,
+        {"messages": [{"role": "user", "content": "a", "name": "n"}], "system": "s"}, {"messages": [{"role": "user", "content": "a"}], "meta": {"input": "x"}},
+        {"prompt": "p", "response": "r", "meta": {"role": "x", "a b": [{"prompt": 1}]}}, {"prompt": "a", "messages": [{"role": "user", "content": "a"}]},
+        {"meta": {"prompt": "p", "response": "r"}},
     ]
     expected = [
         turns, [("user", "a"), ("assistant", "")], [("user", "p"), ("assistant", "r")], [("user", "p"), ("assistant", "c")],
         [("system", "s"), ("user", "p"), ("assistant", "r")], [("user", "i"), ("assistant", "o")], [("user", "i\n\nx"), ("assistant", "o")], None, None,
+        [("system", "s"), ("user", "a")], [("user", "a")], [("user", "p"), ("assistant", "r")], [("user", "a")], None,
     ]
     df = spark.createDataFrame([(i, r and json.dumps(r), "x") for i, r in enumerate(records)], "id long, record string, turns string")
     done = chat.format_chats(df).withColumns({"read": chat.read_turns(F.col("formatted")), "learned": chat.learned_text(F.col("formatted"), F.col("loss"))})
@@ -350,6 +354,16 @@ def test_chat_with_a_very_long_text(spark):
     assert dict(map(tuple, read.collect())) == {1: 21_000_000, 2: 30}
 
 
+def test_chat_with_many_turns(spark):
+    """A made-up conversation with 30,000 turns; every text stands under the mask once."""
+    turns = spark.range(30_000).select(
+        F.lit(1).alias("conv_id"), F.col("id").alias("turn"), F.when(F.col("id") % 2 == 0, "user").otherwise("assistant").alias("role"),
+        F.concat(F.lit("é</s>"), "id").alias("text"))
+    row = chat.format_chats(chat.message_records(turns)).select("formatted", "loss", chat.learned_text(F.col("formatted"), F.col("loss")).alias("learned")).first()
+    assert row.learned == "".join(f"é</s>{i}" for i in range(1, 30_000, 2))
+    assert [row.formatted[s.start : s.end] for s in row.loss] == [f"é<\\/s>{i}" for i in range(1, 30_000, 2)]
+
+
 def test_vector_search(spark):
     rng = np.random.default_rng(2)
     rows = [(i, rng.integers(-3, 4, 12).astype(float).tolist()) for i in range(300)] + [(300 + i, [1.0] * 12) for i in range(60)]
