@@ -539,11 +539,16 @@ SAVED_TABLES = _with_star(" UNION ALL ".join(
 
 
 # The fact after the files that were sent again have been added.
-EXTENDED_FACT = FACT_BY_ORGANISM_NAME.replace("FROM survey_rows", "FROM all_surveys").replace("FROM sighting_rows", "FROM all_sightings").replace(
-    "WITH ", """WITH all_surveys AS (SELECT * FROM survey_rows UNION ALL BY NAME SELECT * FROM resent_survey_rows),
+def _with_resent_files(query: str) -> str:
+    return query.replace("FROM survey_rows", "FROM all_surveys").replace("FROM sighting_rows", "FROM all_sightings").replace(
+        "WITH ", """WITH all_surveys AS (SELECT * FROM survey_rows UNION ALL BY NAME SELECT * FROM resent_survey_rows),
 all_sightings AS (SELECT * FROM sighting_rows UNION ALL BY NAME SELECT * FROM resent_sighting_rows),
 """, 1)
 
+
+EXTENDED_FACT = _with_resent_files(FACT_BY_ORGANISM_NAME)
+EXTENDED_SCORECARD = _with_resent_files(COUNTY_SCORECARD)
+
 # The fact without the newest file of each feed; organisms are those of all files.
 _NEWEST = "SELECT max_by(file_name, (arrived_at, file_name)) FROM landing_files GROUP BY feed"
 _OTHER_FILES = f"landing_file IS NULL OR landing_file NOT IN ({_NEWEST})"

@@ -26,6 +26,7 @@ from apiary.plans.questions import (
     scorecard_between,
     top_virus_counties_from_star,
 )
+from apiary.plans.sums import saved_scorecard, update_sums
 from apiary.plans.star import Star, build_star, written_once
 from apiary.plans.views import observations_flat_view, observations_full_view, observations_limited_view
 from apiary.plans.warehouse import (
@@ -246,11 +247,25 @@ def extend_saved_warehouse(spark: SparkSession, tables_dir: str, database: str |
     sent again.  Returns the fact, with organism names for keys, as a third session reads it."""
     store = CatalogTables(spark, database)
     refresh_from_feeds(store, _feeds(spark, tables_dir), RUN_AS_OF)
-    later = spark.newSession()
+    _add_resent_files(store, tables_dir)
+    return fact_by_organism_name(CatalogTables(spark.newSession(), store.database))
+
+
+def _add_resent_files(store: CatalogTables, tables_dir: str) -> None:
+    later = store.spark.newSession()
     use_utc(later)
     resent = [read_table(later, tables_dir, name) for name in ("resent_survey_rows", "resent_sighting_rows")]
     refresh(CatalogTables(later, store.database), *resent, as_of=RUN_AS_OF + dt.timedelta(days=1))
-    return fact_by_organism_name(CatalogTables(spark.newSession(), store.database))
+
+
+def extend_county_scorecard(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Saves the warehouse and sums its fact, adds the files that were sent again, and returns the
+    scorecard of all files.  It comes from the stored sums and the facts of the last load."""
+    store = CatalogTables(spark, database)
+    refresh_from_feeds(store, _feeds(spark, tables_dir), RUN_AS_OF)
+    update_sums(store)
+    _add_resent_files(store, tables_dir)
+    return saved_scorecard(store)
 
 
 def withdraw_landed_files(spark: SparkSession, tables_dir: str, files: Sequence[str] | None = None) -> DataFrame:

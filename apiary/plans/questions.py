@@ -20,7 +20,7 @@ from apiary.plans.facts import FACT_COLUMNS, split_samples
 from apiary.plans.star import Star
 
 
-def _pair_sums(fact: DataFrame, by: Sequence[str], dates: DataFrame | None) -> DataFrame:
+def pair_sums(fact: DataFrame, by: Sequence[str], dates: DataFrame | None = None) -> DataFrame:
     """Per ``by``: weighted sum, non-NULL count and row count of Occurrence.
 
     With ``dates`` (DateKey, _date_rows) rows are restricted to those dates and each
@@ -48,7 +48,7 @@ def _fact_pairs(star: Star, dates: DataFrame | None) -> DataFrame:
     """
     parts, pair = star.parts, ["OrganismKey", "LocationKey"]
     apart, meeting = split_samples(parts)
-    per_county = _pair_sums(apart, ["OrganismKey", "County"], dates)
+    per_county = pair_sums(apart, ["OrganismKey", "County"], dates)
     spread = per_county.join(parts.county_keys.filter("not _many"), "County").select(*pair, "_s", "_n", "_r")
     others = (
         apart.join(parts.county_keys.filter("_many"), "County").select(*FACT_COLUMNS)
@@ -57,7 +57,7 @@ def _fact_pairs(star: Star, dates: DataFrame | None) -> DataFrame:
         .filter(F.col("OrganismKey").isNotNull() & F.col("LocationKey").isNotNull())
         .distinct()
     )
-    return spread.unionByName(_pair_sums(others, pair, dates))
+    return spread.unionByName(pair_sums(others, pair, dates))
 
 
 def weighted_pairs(star: Star, place_columns: Sequence[str] = ("County",), year: int | None = None) -> DataFrame:
@@ -76,9 +76,14 @@ def weighted_pairs(star: Star, place_columns: Sequence[str] = ("County",), year:
             .groupBy("DateKey")
             .agg(F.count(F.lit(1)).alias("_date_rows"))
         )
-    per_pair = _fact_pairs(star, dates)
-    places = star.dim_location.groupBy("LocationKey", *place_columns).agg(F.count(F.lit(1)).alias("_w"))
-    organisms = star.organisms.select("OrganismKey", "Type", "Name")
+    return at_places(_fact_pairs(star, dates), star.dim_location, star.organisms, place_columns)
+
+
+def at_places(per_pair: DataFrame, dim_location: DataFrame, organisms: DataFrame, place_columns: Sequence[str]) -> DataFrame:
+    """Sums per (OrganismKey, LocationKey) with organism names and places, weighted by the
+    points of each location key; see ``weighted_pairs``."""
+    places = dim_location.groupBy("LocationKey", *place_columns).agg(F.count(F.lit(1)).alias("_w"))
+    organisms = organisms.select("OrganismKey", "Type", "Name")
     w = F.col("_w")
     return (
         per_pair.join(organisms, "OrganismKey")
@@ -129,7 +134,11 @@ def pest_ranking(star: Star, pest: str, k: int, descending: bool) -> DataFrame:
     Returns ``county``, ``average_<pest>`` and ``bee_occurrences``: the ``k`` lowest
     (or highest) means, NULL last, ties by county name.
     """
-    rows = weighted_pairs(star, ("County",))
+    return pest_ranking_of(weighted_pairs(star, ("County",)), pest, k, descending)
+
+
+def pest_ranking_of(rows: DataFrame, pest: str, k: int, descending: bool) -> DataFrame:
+    """``pest_ranking`` over given weighted pairs."""
     this_pest = (F.col("Type") == "pest") & (F.col("Name") == pest)
     bee = F.col("Type") == "bee"
     measure = f"average_{pest.lower()}"
@@ -157,7 +166,11 @@ def scorecard(star: Star, place_columns: Sequence[str] = ("County",)) -> DataFra
     the three.  Only places with both bee facts and pest or virus facts appear; most
     bees first, then lowest score, then the place.
     """
-    rows = weighted_pairs(star, place_columns)
+    return scorecard_of(weighted_pairs(star, place_columns), place_columns)
+
+
+def scorecard_of(rows: DataFrame, place_columns: Sequence[str]) -> DataFrame:
+    """``scorecard`` over given weighted pairs."""
     bee = F.col("Type") == "bee"
     pest_or_virus = F.col("Type").isin("pest", "virus")
     virus = F.col("Type") == "virus"

@@ -117,13 +117,23 @@ class CatalogTables:
 
     def last_load(self, name: str) -> int:
         """The number of the load that the view shows last; 0 for a table that was never written."""
+        return self.load_range(name)[1]
+
+    def _stored(self, name: str) -> DataFrame:
+        """The table that the view shows, with the digests and load numbers of its rows."""
+        self._refresh(name)
+        return self.spark.table(self._path(self._shown(name)))
+
+    def load_range(self, name: str) -> tuple[int, int]:
+        """The numbers of a table's first and last load; 0 for a table without rows."""
         if not self.exists(name):
-            return 0
-        return self.spark.table(self._path(self._shown(name))).agg(F.max(LOAD)).first()[0] or 0
+            return 0, 0
+        first, last = self._stored(name).agg(F.min(LOAD), F.max(LOAD)).first()
+        return first or 0, last or 0
 
     def loaded(self, name: str, after: int = 0, until: int | None = None) -> DataFrame:
         """The rows of a growing table that came after a load, and until another."""
-        rows = self.spark.table(self._path(self._shown(name))).where(F.col(LOAD) > after)
+        rows = self._stored(name).where(F.col(LOAD) > after)
         return (rows if until is None else rows.where(F.col(LOAD) <= until)).select(*self.read(name).columns)
 
     def _create(self, table: str, schema: T.StructType, partition_by: str | None, grows: bool, buckets: int | None = None) -> None:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from apiary import domain
 from apiary.plans.warehouse import fact_by_organism_name, refresh, withdraw
+from apiary.plans.questions import at_places, pair_sums, scorecard_of
+from apiary.plans.sums import saved_pest_ranking, saved_scorecard
 from apiary.plans.staging import occurrences_from_lines, samples_from_lines
 from apiary.sources.storage import CatalogTables
 from apiary.streaming.landing import LandingFolder, stream_ingest
@@ -116,6 +118,29 @@ def test_updates_equal_one_run_over_all_rows(spark):
     assert shown(store) == expected
 
 
+def test_scorecards_from_stored_sums(spark, monkeypatch):
+    """After every load they equal those of the whole fact; facts summed before are not read again."""
+    state, read = spark.createDataFrame([], domain.ORGANISM_SCHEMA), []
+    loaded = CatalogTables.loaded
+    plain = lambda store: bag(scorecard_of(at_places(
+        pair_sums(store.read("fact_observations").dropna(subset=["OrganismKey", "LocationKey"]), ["OrganismKey", "LocationKey"]),
+        store.read("dim_location"), store.read("dim_organism"), ["State", "County"]), ["State", "County"]))
+    store = CatalogTables(spark)
+    for i, part in enumerate(loads(spark)):
+        before = store.load_range("fact_observations")
+        refresh(store, *part, state, NOW + dt.timedelta(days=i))
+        with monkeypatch.context() as patch:
+            patch.setattr(CatalogTables, "loaded", lambda self, name, after=0: read.append(after) or loaded(self, name, after))
+            card = bag(saved_scorecard(store, ["State", "County"]))
+            assert bag(saved_scorecard(store, ["State", "County"])) == card == plain(store)
+        first, last = store.load_range("fact_observations")
+        assert last == before[1] or read.pop() == (before[1] if first == before[0] else 0)
+        assert not read
+    assert card
+    ranked = saved_pest_ranking(store, domain.VARROA, 5, descending=True).collect()
+    assert [r.county for r in ranked] == ["Lee"]
+
+
 def test_withdrawn_rows_leave_no_trace(spark):
     state = spark.createDataFrame([], domain.ORGANISM_SCHEMA)
     parts = loads(spark)[:3]
