@@ -166,3 +166,12 @@ def test_the_landing_folder_is_empty_after_a_stream(spark, tmp_path):
     stream_ingest(spark, landing, store, checkpoint)
     assert names("landing") == [] and len(names("archive")) == 3
     assert {r.sampling_county for r in store.read("raw_samples").collect()} == {"Lee", "Pike", "Bibb"}
+
+
+def test_many_small_files_share_a_batch(spark, tmp_path):
+    landing, store = LandingFolder("aphis", f"{tmp_path}/landing", "*.csv", f"{tmp_path}/archive"), CatalogTables(spark)
+    for i in range(12):
+        write(tmp_path / "landing", f"{i}.csv", domain.SURVEY_TEXT_COLUMNS, ",", [{**SAMPLED, "sampling_county": f"Made-up {i}"}], 1_700_000_000 + i)
+    stream_ingest(spark, landing, store, f"{tmp_path}/checkpoint")
+    assert store.read("raw_samples").count() == len([x for x in os.listdir(tmp_path / "archive") if x.endswith(".csv")]) == 12
+    assert [x for x in os.listdir(tmp_path / "checkpoint" / "commits") if x.isdigit()] == ["0"]
