@@ -65,6 +65,20 @@ def test_a_load_does_not_move_the_stored_rows(spark):
     assert re.search(r"PartitionFilters: \[[^]]*= 2003", stored)
 
 
+def test_a_large_table_is_written_without_digests_or_moving_rows(spark, monkeypatch):
+    """It still holds each row once, nulls and later loads included."""
+    store, rows = CatalogTables(spark), lambda *x: spark.createDataFrame(x, "name string, value double")
+    with monkeypatch.context() as patch:
+        patch.setattr(CatalogTables, "_digested", lambda *_: 1 / 0)
+        store.replace("t", rows(("a", 1.0), (None, None), ("b", 0.0)), grows=True, digests=False)
+        store.append_new("t", rows(("a", 1.0), (None, None), ("b", -0.0), ("c", None), ("c", None)))
+    assert bag(store.read("t")) == bag(rows(("a", 1.0), (None, None), ("b", 0.0), ("c", None)))
+    first, last = store.load_range("t")
+    assert bag(store.loaded("t", after=first)) == bag(rows(("c", None))) and last > first
+    refresh(store, *loads(spark)[0], spark.createDataFrame([], domain.ORGANISM_SCHEMA), NOW)
+    assert "row_digest" not in store._stored("fact_observations").columns
+
+
 def test_readers_find_a_whole_table_while_it_is_replaced(spark):
     store, seen, done = CatalogTables(spark), [], threading.Event()
     store.replace("t", spark.range(1000))
