@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from apiary import domain
 from apiary.functions import censored_float, is_decimal_text, is_integer_text, whole_number
+from apiary.operators.reshape import distinct_rows
 
 # ---------------------------------------------------------------------------
 # Survey lines
@@ -70,7 +71,7 @@ def kept_samples(rows: DataFrame) -> DataFrame:
 
 def clean_samples(rows: DataFrame) -> DataFrame:
     """The survey load: required fields present, typed, each distinct line once."""
-    return kept_samples(rows).distinct()
+    return distinct_rows(kept_samples(rows))
 
 
 def quarantine_samples(rows: DataFrame) -> DataFrame:
@@ -165,7 +166,7 @@ def kept_occurrences(rows: DataFrame) -> DataFrame:
 
 def clean_occurrences(rows: DataFrame) -> DataFrame:
     """The sighting load: in scope, valid, typed, each distinct line once."""
-    return kept_occurrences(rows).distinct()
+    return distinct_rows(kept_occurrences(rows))
 
 
 def quarantine_occurrences(rows: DataFrame) -> DataFrame:

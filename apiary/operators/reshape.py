@@ -26,8 +26,13 @@ def unpivot_measures(
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact duplicates removed, NULLs comparing equal (map-side partial dedup first)."""
-    return df.distinct()
+    """Exact duplicates removed, NULLs comparing equal.
+
+    Rows are dealt by a hash first, so that no task compares more than its share.  Comparing
+    where they are read would keep all rows of a file part in memory, however well it is
+    compressed, and feeds repeat few of their lines.
+    """
+    return df.withColumn("_deal", F.hash(*df.columns)).repartition("_deal").distinct().drop("_deal")
 
 
 def one_row_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:

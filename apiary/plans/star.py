@@ -43,7 +43,8 @@ class Star:
 
     @cached_property
     def staged_occurrences(self) -> DataFrame:
-        return self.keep(staging.staged_occurrences(self.occurrences))
+        """The raw occurrences as they are: the load has removed repeated lines."""
+        return self.keep(self.occurrences)
 
     @cached_property
     def dim_date(self) -> DataFrame:

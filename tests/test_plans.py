@@ -3,6 +3,7 @@
 import os
 import re
 
+from apiary.operators.reshape import distinct_rows
 from apiary.plans.questions import top_virus_counties_from_star
 from apiary.plans.star import build_star
 from apiary.plans import jobs
@@ -36,3 +37,10 @@ def test_scans_read_only_needed_columns(spark, data_root):
 def test_reload_queue_filter_reaches_the_scan(spark, data_root):
     plan = _plan(jobs.resume_interrupted_loads(spark, os.path.join(data_root, "sf0.001")))
     assert "PushedFilters: [IsNull(load_finished_at)]" in plan
+
+
+def test_repeated_lines_are_not_compared_where_they_are_read(spark):
+    lines = spark.range(1000).selectExpr("id % 500 AS a", "CAST(NULL AS double) AS b")
+    plan = _plan(distinct_rows(lines))
+    assert distinct_rows(lines).count() == 500
+    assert plan.count("Exchange") == 1 and "HashAggregate" not in plan[plan.index("Exchange"):]
