@@ -25,6 +25,15 @@ def unpivot_measures(
     return labelled.unpivot(list(ids), [label for label, _ in measures], name_column, value_column)
 
 
+def spread(df: DataFrame, *by: str) -> DataFrame:
+    """Rows dealt over ``spark.sql.shuffle.partitions`` tasks, by columns if some are given.
+
+    Before a step that multiplies rows: Spark sizes tasks by what they read, so a small table
+    would leave all the rows that come of it to a few tasks.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Exact duplicates removed, NULLs comparing equal.
 

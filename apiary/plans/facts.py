@@ -9,19 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apiary.functions import event_date, month_start
+from apiary.operators.reshape import spread
 from apiary.plans.dimensions import date_key
 
 FACT_COLUMNS = ("OrganismKey", "LocationKey", "DateKey", "Occurrence")
 
 
 def _sighting_lookups(organisms: DataFrame, dim_location: DataFrame):
+    """Organism keys by scientific name, and location keys by point (some rows may repeat)."""
     current = organisms.filter(F.col("is_current") == 1)
     by_scientific_name = current.select(F.col("ScientificName").alias("scientificName"), "OrganismKey").distinct()
-    by_point = (
-        dim_location.filter(F.col("Latitude").isNotNull() & F.col("Longitude").isNotNull())
-        .select("Latitude", "Longitude", "LocationKey")
-        .distinct()
-    )
+    by_point = dim_location.filter(F.col("Latitude").isNotNull() & F.col("Longitude").isNotNull()).select(
+        "Latitude", "Longitude", "LocationKey")
     return by_scientific_name, by_point
 
 
@@ -58,23 +57,23 @@ def sample_measures(samples_long_df: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FactParts:
-    """The two sides of the fact before they are combined.
-
-    ``seen``: distinct sighting rows with all four keys resolved.  ``measured``: distinct
-    sample rows with organism and date keys, still carrying their ``County``, and with
-    ``_meets``: whether they can equal a sighting (their organism key is one that sightings
-    use, or missing).  The county lookup ``county_keys`` multiplies each into one row per
-    location key sharing the county name, with ``_many``: whether the key serves several
-    county names.
-
-    Sample rows are distinct before the county join.  After it, two of them can only be
-    equal on a key that serves several county names, or without a key; and one can only
-    equal a sighting if sightings use its organism key.  Only those rows need another
-    deduplication.
+    """What both feeds contribute to the fact, before location keys multiply it.
+
+    ``seen``: sightings with organism and date keys, still carrying their point.
+    ``measured``: distinct sample rows with organism and date keys, still carrying their
+    ``County``, and with ``_meets``: whether they can equal a sighting (their organism key is
+    one that sightings use, or missing).  ``point_keys`` and ``county_keys`` are the location
+    keys of a point and of a county name, the latter with ``_shared``: whether any key of the
+    county serves another county name too.
+
+    Sample rows are distinct before the county join.  After it, two of them can only be equal
+    if their counties share a key, or have none; and one can only equal a sighting if sightings
+    use its organism key.  Only those rows need another deduplication.
     """
 
     seen: DataFrame
     measured: DataFrame
+    point_keys: DataFrame
     county_keys: DataFrame
 
     def kept(self, keep: Callable[[DataFrame], DataFrame]) -> FactParts:
@@ -86,14 +85,11 @@ def fact_parts(
     occurrences: DataFrame, samples_long_df: DataFrame, dim_location: DataFrame, organisms: DataFrame
 ) -> FactParts:
     by_scientific_name, by_point = _sighting_lookups(organisms, dim_location)
-    # Keys are computed on the distinct contributions, before the joins multiply them.
     seen = (
         sighting_measures(occurrences)
-        .distinct()
         .withColumn("DateKey", date_key("FullDate"))
         .join(by_scientific_name, "scientificName", "left")
-        .join(by_point, ["Latitude", "Longitude"], "left")
-        .select(*FACT_COLUMNS)
+        .select("OrganismKey", "Latitude", "Longitude", "DateKey", "Occurrence")
     )
     by_name, by_county = _sample_lookups(organisms, dim_location)
     resolved = (
@@ -106,32 +102,48 @@ def fact_parts(
     sighting_keys = by_scientific_name.join(seen_names, "scientificName", "left_semi").select("OrganismKey").distinct()
     measured = resolved.distinct().join(sighting_keys.withColumn("_seen", F.lit(True)), "OrganismKey", "left").withColumn(
         "_meets", F.col("OrganismKey").isNull() | F.col("_seen").isNotNull())
-    return FactParts(seen, measured.drop("_seen"), _with_shared_flag(by_county))
+    return FactParts(seen, measured.drop("_seen"), by_point, _with_shared_flag(by_county))
 
 
 def _with_shared_flag(by_county: DataFrame) -> DataFrame:
-    shared = by_county.groupBy("LocationKey").agg((F.count_distinct("County") > 1).alias("_many"))
-    return by_county.join(shared, "LocationKey")
+    several = by_county.groupBy("LocationKey").agg((F.count_distinct("County") > 1).alias("_several"))
+    shared = by_county.join(several, "LocationKey").groupBy("County").agg(F.max("_several").alias("_shared"))
+    return by_county.join(shared, "County")
+
+
+def single_samples(parts: FactParts) -> tuple[DataFrame, DataFrame]:
+    """Sample rows whose facts nothing else brings, and the location keys of their counties."""
+    keys = parts.county_keys.filter("not _shared").drop("_shared")
+    return parts.measured.filter("not _meets").drop("_meets"), keys
 
 
-def split_samples(parts: FactParts) -> tuple[DataFrame, DataFrame]:
-    """Sample rows that can equal no sighting, and those that can."""
-    return parts.measured.filter("not _meets").drop("_meets"), parts.measured.filter("_meets").drop("_meets")
+def repeated_facts(parts: FactParts, dates: DataFrame | None = None) -> DataFrame:
+    """The distinct facts of all sightings and of the samples that ``single_samples`` leaves out.
+
+    Equal facts have the same date and measure.  So rows are dealt to tasks by these two before
+    location keys multiply them, and the many rows after that are compared where they arise.
+    With ``dates``, only facts of its ``DateKey``.
+    """
+    alone = parts.county_keys.filter("not _shared").select("County", F.lit(True).alias("_alone")).distinct()
+    samples = parts.measured.join(alone, "County", "left").filter("_meets or _alone is null").drop("_meets", "_alone")
+    rows = parts.seen.unionByName(samples, allowMissingColumns=True)
+    if dates is not None:
+        rows = rows.join(dates.select("DateKey"), "DateKey", "left_semi")
+    dealt = spread(rows.withColumn("_deal", F.hash("DateKey", "Occurrence")), "_deal").distinct()
+    county_keys = parts.county_keys.select("County", F.col("LocationKey").alias("_county_key"))
+    return (
+        dealt.join(county_keys, "County", "left")
+        .join(parts.point_keys, ["Latitude", "Longitude"], "left")
+        .select("OrganismKey", F.coalesce("LocationKey", "_county_key").alias("LocationKey"), "DateKey", "Occurrence", "_deal")
+        .distinct()
+        .drop("_deal")
+    )
 
 
 def combine_fact(parts: FactParts) -> DataFrame:
     """Distinct union of the two sides; see ``FactParts`` for what can repeat."""
-    apart, meeting = split_samples(parts)
-    keys = parts.county_keys
-    once = apart.join(keys.filter("not _many"), "County").select(*FACT_COLUMNS)
-    repeated = (
-        apart.join(keys.filter("_many"), "County").select(*FACT_COLUMNS)
-        .unionByName(apart.join(keys.select("County").distinct(), "County", "left_anti").select(
-            "OrganismKey", F.lit(None).cast("string").alias("LocationKey"), "DateKey", "Occurrence"))
-        .unionByName(meeting.join(keys, "County", "left").select(*FACT_COLUMNS))
-        .unionByName(parts.seen)
-    )
-    return once.unionByName(repeated.distinct())
+    samples, keys = single_samples(parts)
+    return spread(samples).join(keys, "County").select(*FACT_COLUMNS).unionByName(repeated_facts(parts))
 
 
 def fact_observations(

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apiary import domain
-from apiary.plans.facts import FACT_COLUMNS, split_samples
+from apiary.plans.facts import repeated_facts, single_samples
 from apiary.plans.star import Star
 
 
@@ -41,23 +41,15 @@ def pair_sums(fact: DataFrame, by: Sequence[str], dates: DataFrame | None = None
 def _fact_pairs(star: Star, dates: DataFrame | None) -> DataFrame:
     """Sums per (OrganismKey, LocationKey) of the fact's rows with both keys.
 
-    Where a location key serves one county name and sightings do not use the organism, the
-    county join repeats rows but makes no two equal: those rows are summed per (organism,
-    county), and only the sums are spread over the county's keys.  All other rows are
-    joined, deduplicated and summed one by one.
+    Where the county join repeats rows but makes no two equal, they are summed per (organism,
+    county), and only the sums are spread over the county's keys.  All other rows are joined,
+    deduplicated and summed one by one.
     """
-    parts, pair = star.parts, ["OrganismKey", "LocationKey"]
-    apart, meeting = split_samples(parts)
-    per_county = pair_sums(apart, ["OrganismKey", "County"], dates)
-    spread = per_county.join(parts.county_keys.filter("not _many"), "County").select(*pair, "_s", "_n", "_r")
-    others = (
-        apart.join(parts.county_keys.filter("_many"), "County").select(*FACT_COLUMNS)
-        .unionByName(meeting.join(parts.county_keys, "County").select(*FACT_COLUMNS))
-        .unionByName(parts.seen)
-        .filter(F.col("OrganismKey").isNotNull() & F.col("LocationKey").isNotNull())
-        .distinct()
-    )
-    return spread.unionByName(pair_sums(others, pair, dates))
+    pair = ["OrganismKey", "LocationKey"]
+    samples, keys = single_samples(star.parts)
+    per_county = pair_sums(samples, ["OrganismKey", "County"], dates)
+    others = repeated_facts(star.parts, dates).dropna(subset=pair)
+    return per_county.join(keys, "County").select(*pair, "_s", "_n", "_r").unionByName(pair_sums(others, pair, dates))
 
 
 def weighted_pairs(star: Star, place_columns: Sequence[str] = ("County",), year: int | None = None) -> DataFrame:

@@ -3,12 +3,15 @@
 import os
 import re
 
+from pyspark.sql import functions as F
+
 from apiary.operators.reshape import distinct_rows
+from apiary.plans.facts import repeated_facts, single_samples
 from apiary.plans.questions import top_virus_counties_from_star
 from apiary.plans.star import build_star
 from apiary.plans import jobs
 from apiary.sources.tables import FeedTables
-from tests.rows import NOW
+from tests.rows import NOW, feeds, sample, sighting, sightings, survey
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -39,6 +42,19 @@ def test_reload_queue_filter_reaches_the_scan(spark, data_root):
     assert "PushedFilters: [IsNull(load_finished_at)]" in plan
 
 
+def test_facts_of_few_rows_are_spread_over_tasks(spark):
+    # Made-up rows: 40 samples and 40 sightings of one county name that four states share.
+    states = ["Ohio", "Texas", "Iowa", "Utah"]
+    samples = [sample("2024", str(i % 12 + 1), "x", "OH", "Marion", str(i)) for i in range(40)]
+    seen = [sighting(i, f"2024-05-{i % 28 + 1:02d}", str(i + 1), states[i % 4], "Marion", str(40 + i % 4), "-83") for i in range(40)]
+    star = build_star(feeds(spark, survey(spark, samples), sightings(spark, seen)), NOW)
+    single, keys = single_samples(star.parts)
+    assert single.count() and keys.count() >= 4
+    tasks = lambda df: df.select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks(repeated_facts(star.parts)) > 1
+    assert tasks(star.fact) > tasks(repeated_facts(star.parts)) + 1
+
+
 def test_repeated_lines_are_not_compared_where_they_are_read(spark):
     lines = spark.range(1000).selectExpr("id % 500 AS a", "CAST(NULL AS double) AS b")
     plan = _plan(distinct_rows(lines))
