@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apiary.functions import event_date, month_start
@@ -106,9 +106,9 @@ def fact_parts(
 
 
 def _with_shared_flag(by_county: DataFrame) -> DataFrame:
-    several = by_county.groupBy("LocationKey").agg((F.count_distinct("County") > 1).alias("_several"))
-    shared = by_county.join(several, "LocationKey").groupBy("County").agg(F.max("_several").alias("_shared"))
-    return by_county.join(shared, "County")
+    of_key, of_county = Window.partitionBy("LocationKey"), Window.partitionBy("County")
+    several = by_county.withColumn("_several", F.min("County").over(of_key) != F.max("County").over(of_key))
+    return several.withColumn("_shared", F.max("_several").over(of_county)).drop("_several")
 
 
 def single_samples(parts: FactParts) -> tuple[DataFrame, DataFrame]:
