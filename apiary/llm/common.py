@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from apiary.sources.tables import saved
 
-__all__ = ["WORD", "fold", "labelled_sample", "saved", "utf8_words"]
+__all__ = ["WORD", "fold", "in_small_batches", "labelled_sample", "saved", "utf8_words"]
 
 #: A word: a run of characters other than ASCII white space, as a regular expression for
 #: Spark and for Python.  ``bytes.split()`` cuts UTF-8 text at exactly the same places.
@@ -19,6 +19,20 @@ def utf8_words(text: str) -> list[bytes]:
     return text.encode("utf-8", "replace").split()
 
 
+#: Texts that a task hands to Python at once.
+BATCH_BYTES = "2m"
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """The same rows, handed to Python in batches of a few MB from now on in this session.
+
+    Spark makes batches of 10,000 rows by default.  Several copies of one are in memory at a time,
+    in Spark and in Python, so with long texts they take more than the work on them.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return docs
+
+
 def fold(key: Column, folds: int) -> Column:
     """The fold of a row: CRC-32 of its key as text, modulo ``folds`` (null keys: fold of '')."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % folds

@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apiary.llm.common import saved
+from apiary.llm.common import in_small_batches, saved
 
 WINDOW = 1024
 END_ID = 0
@@ -87,7 +87,7 @@ def tokenized(docs: DataFrame, ranks_file: str, end_id: int = END_ID) -> DataFra
         coder = _tokenizer(ranks_file)
         return pa.array([coder.encode(x.as_py()) + end for x in texts], pa.binary())  # one text in memory at a time
 
-    return docs.withColumn("ids", encode(F.coalesce("text", F.lit("")))).drop("text")
+    return in_small_batches(docs).withColumn("ids", encode(F.coalesce("text", F.lit("")))).drop("text")
 
 
 def _token_counts(batches):

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apiary.llm.common import utf8_words
+from apiary.llm.common import in_small_batches, utf8_words
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -156,7 +156,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", max
     """
     names = [x.split()[0] for x in MEASURES.split(", ")]
     added = {*names, "base_failed", "kept"}
-    measured = docs.select(*[c for c in docs.columns if c not in added], F.pandas_udf(measures, MEASURES)(F.coalesce("text", F.lit(""))).alias("_m"))
+    measured = in_small_batches(docs).select(
+        *[c for c in docs.columns if c not in added], F.pandas_udf(measures, MEASURES)(F.coalesce("text", F.lit(""))).alias("_m"))
     measured = measured.select(*[c for c in measured.columns if c != "_m"], "_m.*")
     key = F.coalesce(F.concat(F.lit("="), F.col(stratum).cast("string")), F.lit("null"))
     known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("label"))

@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from apiary.llm.common import in_small_batches
+
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
 
@@ -83,7 +85,8 @@ def _pair_counts(batches):
 def ordinary_writing(docs: DataFrame) -> np.ndarray:
     """Decimal logarithms of the chance that ordinary writing goes on with a character (column)
     after another one (row; 0 at the start), by ASCII code.  Separators are not rated (nan)."""
-    rows = docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(_pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect()
+    texts = in_small_batches(docs).select(F.coalesce("text", F.lit("")).alias("text"))
+    rows = texts.mapInArrow(_pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect()
     counts = np.zeros(38 * 38)
     for pair, n in rows:
         counts[pair] = n

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apiary.llm.common import saved, utf8_words
+from apiary.llm.common import in_small_batches, saved, utf8_words
 from apiary.llm.components import connected_components
 
 SHINGLE_WORDS = 4
@@ -62,7 +62,7 @@ def with_fingerprint(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(x, size) for x in texts], dtype="int64")
 
-    return docs.withColumn("fingerprint", of(F.coalesce("text", F.lit(""))))
+    return in_small_batches(docs).withColumn("fingerprint", of(F.coalesce("text", F.lit(""))))
 
 
 def segment_counts(bits: Column) -> Column:

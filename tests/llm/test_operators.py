@@ -188,6 +188,16 @@ def test_packing(spark):
     assert packing.pack(documents(spark, []), ranks).count() == 0
 
 
+@pytest.mark.parametrize("operator", [
+    lambda docs: packing.tokenized(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"), simhash.with_fingerprint, secrets.find_secrets])
+def test_long_texts_reach_python_in_small_batches(spark, operator):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    operator(spark.createDataFrame([(1, "short")], "doc_id long, text string"))
+    sizes = lambda batches: (pa.RecordBatch.from_pydict({"n": [b.nbytes]}) for b in batches)
+    texts = spark.range(0, 100, 1, 1).select(F.repeat(F.lit("x"), 200_000).alias("text"))
+    assert max(n for (n,) in texts.mapInArrow(sizes, "n long").collect()) < 4_000_000
+
+
 def test_related_texts_are_packed_together_in_many_shards(spark, monkeypatch):
     """Made-up texts on 60 subjects, in many more shards than one: most neighbours share a subject."""
     monkeypatch.setattr(packing, "SHARD_TOKENS", 1 << 13)
