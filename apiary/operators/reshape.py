@@ -39,9 +39,10 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
     Rows are dealt by a hash first, so that no task compares more than its share.  Comparing
     where they are read would keep all rows of a file part in memory, however well it is
-    compressed, and feeds repeat few of their lines.
+    compressed, and feeds repeat few of their lines.  For the same reason Spark may not join
+    shares that are small when compressed.
     """
-    return df.withColumn("_deal", F.hash(*df.columns)).repartition("_deal").distinct().drop("_deal")
+    return spread(df.withColumn("_deal", F.hash(*df.columns)), "_deal").distinct().drop("_deal")
 
 
 def one_row_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -60,3 +60,11 @@ def test_repeated_lines_are_not_compared_where_they_are_read(spark):
     plan = _plan(distinct_rows(lines))
     assert distinct_rows(lines).count() == 500
     assert plan.count("Exchange") == 1 and "HashAggregate" not in plan[plan.index("Exchange"):]
+
+
+def test_small_shares_of_lines_are_not_joined_to_remove_repeats(spark):
+    """Lines that compress well would else fill the memory of a few tasks."""
+    lines = spark.range(2000).select((F.col("id") % 1000).alias("id"), F.repeat(F.lit("x"), 1000).alias("text"))
+    shares = distinct_rows(lines).groupBy(F.spark_partition_id()).count().collect()
+    assert len(shares) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sum(n for _, n in shares) == 1000
