@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from apiary import domain
 from apiary.operators.cleaning import clean_occurrences, clean_samples
-from apiary.operators.reshape import unpivot_measures
+from apiary.operators.reshape import distinct_rows, unpivot_measures
 
 
 def samples_from_lines(survey_rows: DataFrame) -> DataFrame:
@@ -25,3 +25,8 @@ def samples_long(samples: DataFrame) -> DataFrame:
     Empty measures are kept as NULL values; virus flags and pesticides are dropped.
     """
     return unpivot_measures(samples, domain.SURVEY_ID_COLUMNS, domain.MEASURES, "pest_name", "value")
+
+
+def staged_occurrences(occurrences: DataFrame) -> DataFrame:
+    """Distinct occurrences of any source; those of a load are distinct already."""
+    return distinct_rows(occurrences)
