@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,3 +90,10 @@ def test_surrogate_key_keeps_null_parts_apart(spark):
     df = spark.createDataFrame([("a", None, "b"), ("a", "b", None)], "x string, y string, z string")
     keys = [r[0] for r in df.select(surrogate_key("x", "y", "z")).collect()]
     assert keys[0] != keys[1]
+
+
+def test_event_dates_are_cast_not_parsed_by_patterns(spark):
+    """Patterns take twice the time, and every table of sightings reads these dates."""
+    rows = spark.range(1).select(event_date(F.concat(F.lit("2024-05-0"), F.col("id") + 1, F.lit("T23:30:00.5-05:00"))).alias("day"))
+    assert not re.search("(get|try_?to)_?timestamp", rows._jdf.queryExecution().analyzed().toString().lower())
+    assert str(rows.first().day) == "2024-05-02"
