@@ -65,6 +65,14 @@ def test_a_load_does_not_move_the_stored_rows(spark):
     assert re.search(r"PartitionFilters: \[[^]]*= 2003", stored)
 
 
+def test_new_rows_are_moved_once(spark):
+    """Repeats among them are found where they are written."""
+    store, rows = CatalogTables(spark), spark.range(1000).selectExpr("id % 500 as id", "cast(id % 5 + 2000 as int) as year")
+    store._create("t__a", rows.schema, "year", grows=True)
+    assert store._not_stored("t__a", rows, "year")._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(") == 1
+    assert store.append_new("t", rows, "year").count() == 500
+
+
 def test_a_large_table_is_written_without_digests_or_moving_rows(spark, monkeypatch):
     """It still holds each row once, nulls and later loads included."""
     store, rows = CatalogTables(spark), lambda *x: spark.createDataFrame(x, "name string, value double")
