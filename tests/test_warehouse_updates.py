@@ -140,6 +140,17 @@ def test_updates_equal_one_run_over_all_rows(spark):
     assert shown(store) == expected
 
 
+def test_a_large_load_builds_the_fact_anew(spark, monkeypatch):
+    """Instead of comparing its facts with all stored ones."""
+    monkeypatch.setattr("apiary.plans.warehouse.ADDED_ROWS", 0)
+    state, parts, store = spark.createDataFrame([], domain.ORGANISM_SCHEMA), loads(spark)[:2], CatalogTables(spark)
+    refresh(store, *parts[0], state, NOW)
+    before = store.load_range("fact_observations")
+    refresh(store, *parts[1], state, NOW + dt.timedelta(days=1))
+    assert store.load_range("fact_observations")[0] > before[1]
+    assert shown(store) == shown(at_once(spark, parts, state))
+
+
 def test_scorecards_from_stored_sums(spark, monkeypatch):
     """After every load they equal those of the whole fact; facts summed before are not read again."""
     state, read = spark.createDataFrame([], domain.ORGANISM_SCHEMA), []
