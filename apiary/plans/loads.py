@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apiary.operators.cleaning import (
+    kept_occurrences,
+    kept_samples,
     sample_rejection,
     sighting_rejection,
     typed_occurrence_columns,
     typed_sample_columns,
 )
 from apiary.operators.relational import new_rows_only, row_digest
-from apiary.plans.staging import occurrences_from_lines, samples_from_lines
+from apiary.plans.staging import samples_from_lines
+from apiary.sources.tables import saved
 
 
 def _file_counts(lines: DataFrame, rejection, typed_columns) -> DataFrame:
@@ -93,10 +96,20 @@ def new_survey_rows(survey_rows: DataFrame, landing_files: DataFrame) -> DataFra
 
 
 def rows_of_files_only(survey_rows: DataFrame, sighting_rows: DataFrame, files: Sequence[str]) -> list[DataFrame]:
-    """Cleaned samples and occurrences that the named files delivered, and no other file."""
+    """Cleaned samples and occurrences that the named files delivered, and no other file.
+
+    The rows of the named files are written once.  Of the others' only digests are compared.
+    """
     own = F.coalesce(F.col("landing_file").isin(list(files)), F.lit(False))
-    return [new_rows_only(clean(lines.filter(own)), clean(lines.filter(~own)))
-            for lines, clean in ((survey_rows, samples_from_lines), (sighting_rows, occurrences_from_lines))]
+    digest = lambda rows: F.unhex(row_digest(rows)).alias("_row")
+
+    def only(lines: DataFrame, kept: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        rows, others = kept(lines.filter(own)).distinct(), kept(lines.filter(~own))
+        named = saved(rows.select("*", digest(rows)), "named-files")
+        also = others.select(digest(others)).join(named.select("_row"), "_row", "left_semi").distinct()
+        return named.join(also, "_row", "left_anti").drop("_row")
+
+    return [only(survey_rows, kept_samples), only(sighting_rows, kept_occurrences)]
 
 
 def late_sightings(sighting_rows: DataFrame, landing_files: DataFrame) -> DataFrame:

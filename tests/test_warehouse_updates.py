@@ -73,6 +73,16 @@ def test_new_rows_are_moved_once(spark):
     assert store.append_new("t", rows, "year").count() == 500
 
 
+def test_rows_are_removed_without_moving_the_others(spark, monkeypatch):
+    store, rows = CatalogTables(spark), lambda *x: spark.createDataFrame(x, "year int, name string, value double")
+    store.append_new("t", rows((2024, "a", 1.0), (None, None, None), (2023, "b", 0.0), (2023, "c", None)), "year")
+    with monkeypatch.context() as patch:
+        patch.setattr(CatalogTables, "_digested", lambda *_: 1 / 0)
+        store.remove("t", rows((None, None, None), (2023, "b", -0.0), (2023, "never stored", None)), "year")
+    assert bag(store.read("t")) == bag(rows((2024, "a", 1.0), (2023, "c", None)))
+    assert store.append_new("t", rows((2023, "b", 0.0), (2023, "c", None)), "year").count() == 3
+
+
 def test_a_large_table_is_written_without_digests_or_moving_rows(spark, monkeypatch):
     """It still holds each row once, nulls and later loads included."""
     store, rows = CatalogTables(spark), lambda *x: spark.createDataFrame(x, "name string, value double")
