@@ -7,13 +7,12 @@ nothing.  The store keeps the versions beside the current records for that compa
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apiary import domain
 from apiary.operators.cleaning import sighting_rejection, typed_occurrence_columns
-from apiary.operators.relational import replace_by_key, restrict_to_keys
-from apiary.operators.reshape import one_row_per_key
+from apiary.operators.reshape import spread
 from apiary.sources.storage import CatalogTables
 
 #: Arrival of files that the landing log does not list: before all others.
@@ -21,7 +20,8 @@ UNLISTED = "0001-01-01 00:00:00"
 
 
 def _first_delivered(versions: DataFrame) -> DataFrame:
-    return versions.groupBy(*domain.OCCURRENCE_COLUMNS).agg(F.min("delivered").alias("delivered"))
+    """The versions, each with its first delivery.  Those of one record meet in one task, for ``with_valid``."""
+    return spread(versions, "gbifID").groupBy(*domain.OCCURRENCE_COLUMNS).agg(F.min("delivered").alias("delivered"))
 
 
 def sighting_versions(sighting_rows: DataFrame, landing_files: DataFrame) -> DataFrame:
@@ -33,6 +33,12 @@ def sighting_versions(sighting_rows: DataFrame, landing_files: DataFrame) -> Dat
     return _first_delivered(kept.join(arrivals, "landing_file", "left").withColumn("delivered", delivered))
 
 
+def with_valid(versions: DataFrame) -> DataFrame:
+    """Adds ``valid``: whether a version is the one of its record that was delivered last."""
+    latest = Window.partitionBy("gbifID").orderBy(F.desc("delivered"), F.desc(F.struct(*domain.OCCURRENCE_COLUMNS)))
+    return versions.withColumn("valid", F.row_number().over(latest) == 1)
+
+
 def merge_revisions(store: CatalogTables, sighting_rows: DataFrame, landing_files: DataFrame) -> DataFrame:
     """Merges landed lines into the table ``current_sightings`` by ``gbifID``; returns the table.
 
@@ -40,8 +46,5 @@ def merge_revisions(store: CatalogTables, sighting_rows: DataFrame, landing_file
     """
     new = sighting_versions(sighting_rows, landing_files)
     stored = store.read("sighting_versions")
-    versions = store.replace("sighting_versions", new if stored is None else _first_delivered(stored.unionByName(new)))
-    touched = versions if stored is None else restrict_to_keys(versions, new.select("gbifID"), "gbifID")
-    valid = one_row_per_key(touched, ["gbifID"], [F.col("delivered")]).select(*domain.OCCURRENCE_COLUMNS)
-    current = store.read("current_sightings")
-    return store.replace("current_sightings", valid if current is None else replace_by_key(current, valid, "gbifID"))
+    versions = store.replace("sighting_versions", with_valid(new if stored is None else _first_delivered(stored.drop("valid").unionByName(new))))
+    return store.replace("current_sightings", versions.filter("valid").select(*domain.OCCURRENCE_COLUMNS))
