@@ -81,4 +81,4 @@ def test_versions_of_a_record_are_moved_once(spark):
     log = spark.createDataFrame([], LANDING)
     versions = revisions.with_valid(revisions.sighting_versions(sightings(spark, [sighting(1, "2024-05-03", "2", "Alabama", "Lee", "32.5", "-85.25")]), log))
     assert versions._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(gbifID") == 1
-    assert [r.valid for r in versions.collect()] == [True]
+    assert [r.valid for r in versions.select("valid").collect()] == [True]
